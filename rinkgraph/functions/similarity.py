@@ -8,8 +8,11 @@ pairs at once with NumPy, in chunks of similar length to keep padding small.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -61,11 +64,16 @@ def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
     return result
 
 
-@F.pandas_udf(LongType())
-def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
+def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(lcs_lengths(a.fillna("").tolist(), b.fillna("").tolist()))
 
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+lcs_length = F.pandas_udf(_lcs_batch, LongType())
+
+
 def sorted_token_ratio(a: Column | str, b: Column | str) -> Column:
     """200 * LCS / (len a + len b) of the token-sorted texts (0 when both empty)."""
     sa, sb = token_sort(a), token_sort(b)

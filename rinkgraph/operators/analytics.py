@@ -101,6 +101,15 @@ def most_teams(g: DataFrame, limit: int = 20, v: Vocabulary = DEFAULT_VOCAB) ->
     return out.orderBy(F.col("teamCount").desc(), "name").limit(limit)
 
 
+def rounded_mean_of_micros(micro: F.Column, n: F.Column) -> F.Column:
+    """Mean of ``n`` values whose sum in millionths is ``micro``, rounded half up to three decimals.
+
+    Integer arithmetic on the exact sum: floor((micro / n) / 1000 + 0.5) / 1000
+    equals floor((micro + 500 n) / (1000 n)) / 1000.
+    """
+    return (F.floor((micro + F.lit(500) * n) / (F.lit(1000) * n)) / F.lit(1000.0)).cast("double")
+
+
 def league_average_ppg(g: DataFrame, low: float = 0, high: float = 4, limit: int | None = 30,
                        v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
     """Leagues by mean points per game over distinct (stat node, value), within (low, high).
@@ -119,10 +128,9 @@ def league_average_ppg(g: DataFrame, low: float = 0, high: float = 4, limit: int
             F.sum((F.col("ppg") * 1000000).cast("decimal(38,0)")).alias("micro"),
             F.count(F.lit(1)).alias("n"))
     )
-    avg = F.floor((F.col("micro") + F.lit(500) * F.col("n")) / (F.lit(1000) * F.col("n"))) / F.lit(1000.0)
     out = (
         per_league.join(values(g, v.o("leagueName"), "league", "leagueName"), "league")
-        .select("leagueName", avg.cast("double").alias("avgPPG"))
+        .select("leagueName", rounded_mean_of_micros(F.col("micro"), F.col("n")).alias("avgPPG"))
     )
     out = out.orderBy(F.col("avgPPG").desc(), "leagueName")
     return out.limit(limit) if limit is not None else out

@@ -110,10 +110,12 @@ def nationality_tokens(c) -> F.Column:
     return F.when(empty, F.array().cast("array<string>")).otherwise(F.array_distinct(expanded))
 
 
-def expand_nationalities(players: DataFrame) -> DataFrame:
-    """Distinct (player_id, nationality) with the country tokens used for comparison."""
+def expand_nationalities(raw_players: DataFrame) -> DataFrame:
+    """Distinct (player_id, raw nationality text) with the country tokens used for comparison."""
     return (
-        players.select("player_id", "nationality").distinct()
+        raw_players.select(to_integer("PLAYER_ID").alias("player_id"),
+                           F.col("NATIONALITY").cast("string").alias("nationality"))
+        .where("player_id is not null").distinct()
         .withColumn("tokens", nationality_tokens("nationality"))
     )
 
@@ -175,17 +177,19 @@ def _salted_date_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return lsalted.join(rsalted, [key, "salt"]).drop("salt")
 
 
-def block_candidates(players: DataFrame, name_keys: DataFrame, matched: DataFrame, entities: DataFrame) -> DataFrame:
-    """Players unmatched by id, paired with same-birthday entity names.
+def block_candidates(raw_players: DataFrame, matched: DataFrame, entities: DataFrame) -> DataFrame:
+    """Player records unmatched by id, paired with same-birthday entity names.
 
-    ``players`` are typed records, ``name_keys`` their match keys, ``matched``
-    the id-pass matches and ``entities`` typed entity records.
+    Each record brings its own birth date and name key; ``matched`` holds the
+    id-pass matches and ``entities`` typed entity records.
     """
     open_players = (
-        players.join(matched.select("player_id"), "player_id", "left_anti")
-        .select("player_id", standard_date("date_of_birth").alias("birthdate"))
-        .where("birthdate is not null").distinct()
-        .join(name_keys.withColumnRenamed("name_norm", "player_name"), "player_id")
+        raw_players.select(
+            to_integer("PLAYER_ID").alias("player_id"),
+            standard_date(present(F.col("DATE_OF_BIRTH").cast("string"))).alias("birthdate"),
+            player_name_key(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("player_name"))
+        .where("player_id is not null and birthdate is not null").distinct()
+        .join(matched.select("player_id"), "player_id", "left_anti")
     )
     names = (
         entities.where("birthdate is not null")
@@ -259,19 +263,21 @@ def name_matches(graded: DataFrame, entities: DataFrame) -> DataFrame:
         F.coalesce(F.size("teams"), F.lit(0)).cast("int").alias("teams_count"), "teams")
 
 
-def link_entities(players: DataFrame, name_keys: DataFrame, entities: DataFrame, fuzzy: bool = False,
+def link_entities(players: DataFrame, raw_players: DataFrame, entities: DataFrame, fuzzy: bool = False,
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The cascade: id matches, then (with ``fuzzy``) graded name matches for the rest.
 
-    At most one row per player; the ``pass`` column tells which pass matched.
-    Includes the matched entity's ``teams`` for stint triples.
+    ``players`` are typed player records and ``raw_players`` the raw table
+    they come from (name keys and nationality tokens are built from raw
+    cells).  At most one row per player; the ``pass`` column tells which pass
+    matched.  Includes the matched entity's ``teams`` for stint triples.
     """
     by_id = id_matches(players, entities).withColumn("pass", F.lit("id"))
     if not fuzzy:
         return by_id
-    candidates = block_candidates(players, name_keys, by_id, entities)
+    candidates = block_candidates(raw_players, by_id, entities)
     best = best_name_match(candidates, threshold)
-    agreement = country_agreement(best, expand_nationalities(players), entities)
+    agreement = country_agreement(best, expand_nationalities(raw_players), entities)
     by_name = name_matches(grade_matches(best, agreement), entities).withColumn("pass", F.lit("name"))
     return by_id.unionByName(by_name)
 

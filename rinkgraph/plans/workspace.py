@@ -9,15 +9,19 @@ the lineage, and a lost executor only costs the tasks of the current stage.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.functions.rdf import TRIPLE_COLUMNS
-from rinkgraph.operators import linking, triples
+from rinkgraph.operators import extract, linking, predict, triples
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
+from rinkgraph.sources import pages
 from rinkgraph.sources.graph_store import read_graph, write_graph
 from rinkgraph.sources.raw import MissingInputError, player_records, read_table, season_records
 from rinkgraph.vocab import DEFAULT_KB, DEFAULT_VOCAB, KnowledgeBaseVocabulary, Vocabulary
@@ -42,6 +46,7 @@ class Workspace:
         self.work_dir = (work_dir or new_run_dir(spark, "run")).rstrip("/")
         self.player_obs = Observation("player_records")
         self.season_obs = Observation("season_records")
+        self.page_obs = Observation("result_pages")
 
     # ------------------------------------------------------------ inputs
     def path(self, name: str) -> str:
@@ -74,7 +79,8 @@ class Workspace:
         return f"{self.work_dir}/{name}"
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        path = self.stage_path(name)
+        """Write a stage once and read it back; each attempt writes a folder of its own."""
+        path = f"{self.stage_path(name)}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -105,11 +111,25 @@ class Workspace:
             return ec.entity_records(self.raw("entity_cache"))
         if self.entity_store.exists():
             return self.entity_store.load()
-        from rinkgraph.operators import extract
+        return self.entities_from_triples
+
+    @cached_property
+    def entities_from_triples(self) -> DataFrame:
+        """Entity records consolidated from the knowledge-base statements, saved as a cache snapshot."""
         records = extract.entity_records_from_triples(self.raw("kb_triples"), self.kb)
         self.entity_store.save(records)
         return self.entity_store.load()
 
+    @cached_property
+    def entities_from_pages(self) -> DataFrame:
+        """Entity records decoded from the saved result pages, saved as a cache snapshot."""
+        bindings = pages.parse_result_pages(self.raw("kb_pages"), self.page_obs)
+        records = pages.entity_records_from_pages(self.materialize(bindings, "page_bindings"), self.kb)
+        store = ec.EntityCacheStore(self.spark, self.stage_path("entity_cache_from_pages"))
+        store.save(records)
+        log.info("result pages: %s", self.page_obs.get)
+        return store.load()
+
     @cached_property
     def name_keys(self) -> DataFrame:
         return linking.player_name_keys(self.raw("player_dim"))
@@ -117,7 +137,7 @@ class Workspace:
     @cached_property
     def matches(self) -> DataFrame:
         """Linking result, one row per matched player, with the entity's teams."""
-        m = linking.link_entities(self.players, self.name_keys, self.entities, fuzzy=self.fuzzy)
+        m = linking.link_entities(self.players, self.raw("player_dim"), self.entities, fuzzy=self.fuzzy)
         return self.materialize(m, "matches_fuzzy" if self.fuzzy else "matches")
 
     @cached_property
@@ -145,6 +165,28 @@ class Workspace:
         return base.unionByName(read_graph(self.spark, self.stage_path("enrichment_new")))
 
 
+    # ------------------------------------------------------------ prediction
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """The labelled cohort with its train/test split, materialized once."""
+        table = predict.career_feature_table(self.base_graph)
+        return self.materialize(predict.stratified_split(table), "cohort")
+
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The trained forest, saved with the run and reopened from there."""
+        model = predict.train_classifier(self.cohort.where(F.col("split") == "train"))
+        path = f"{self.stage_path('model')}-{uuid.uuid4().hex[:8]}"
+        model.write().save(path)
+        return PipelineModel.load(path)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Scored test rows, materialized so every report reads the same predictions."""
+        test = self.cohort.where(F.col("split") == "test")
+        return self.materialize(predict.score_players(self.model, test), "scored")
+
+
 _REGISTRY: dict[tuple[str, str, bool], Workspace] = {}
 
 

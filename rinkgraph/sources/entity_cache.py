@@ -97,3 +97,22 @@ class EntityCacheStore:
         row = self.spark.createDataFrame([(version, path)], "version string, path string")
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
         return path
+
+
+def upsert_records(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One record per item of either snapshot; an item in ``new`` takes all of its new values.
+
+    Items only in ``old`` keep their values, with ``label_norm`` recomputed
+    from the label by the current normalizer.  Item IRIs compare exactly.
+    """
+    from rinkgraph.functions.names import fold
+
+    kept = old.join(new.select("wikidata_uri"), "wikidata_uri", "left_anti").withColumn(
+        "label_norm", F.when(fold("label") != "", fold("label")))
+    return new.select(*ENTITY_COLUMNS).unionByName(kept.select(*ENTITY_COLUMNS))
+
+
+def refresh(store: EntityCacheStore, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert ``new`` into ``old`` and commit the result as the store's current snapshot."""
+    store.save(upsert_records(old, new))
+    return store.load()
