@@ -38,9 +38,17 @@ def present(c: Column | str) -> Column:
     return F.when(c.isNull() | c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+# The same white space as characters, for the set-based trim (no regex per cell).
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs included)."""
-    return F.regexp_replace(col(c), rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -61,10 +69,14 @@ def to_integer(c: Column | str) -> Column:
     return to_integer_text(strip_ws(present(col(c).cast("string"))))
 
 
+def to_decimal_text(t: Column, precision: int = 18, scale: int = 6) -> Column:
+    """Decimal value of already-trimmed text, NULL if it does not read as a finite number."""
+    return F.when(t.rlike(NUMBER), t.try_cast(f"decimal({precision},{scale})"))
+
+
 def to_decimal(c: Column | str, precision: int = 18, scale: int = 6) -> Column:
     """Convert a raw cell to a decimal number, NULL if it does not read."""
-    t = strip_ws(present(col(c).cast("string")))
-    return F.when(t.rlike(NUMBER), t.try_cast(f"decimal({precision},{scale})"))
+    return to_decimal_text(strip_ws(present(col(c).cast("string"))), precision, scale)
 
 
 def slug(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rinkgraph.functions.text import clean_text, present, to_decimal, to_integer
+from rinkgraph.functions.text import clean_text, present, to_decimal_text, to_integer_text
 
 PLAYER_COLUMNS = (
     "PLAYER_ID", "FIRST_NAME", "LAST_NAME", "DATE_OF_BIRTH", "PLACE_OF_BIRTH", "NATIONALITY",
@@ -47,6 +47,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     for old, new in COLUMN_ALIASES.items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A small file with one row group is read by one task; the per-cell
+    cleaning that follows is CPU-bound, so such a scan is repartitioned
+    round-robin over the default parallelism.  Large inputs already split into
+    many tasks and pass through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
@@ -58,17 +72,27 @@ def select_raw(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
     ])
 
 
+PLAYER_NUMBERS = ("HEIGHT_CM", "WEIGHT_KG", "DRAFT_YEAR", "DRAFT_ROUND", "DRAFT_OVERALL")
+SEASON_NUMBERS = ("GP", "G", "A", "P", "PIM", "PLUS_MINUS")
+
+
+def _trimmed(names: tuple[str, ...]) -> list:
+    """Trimmed, missing-aware text of numeric cells, computed once per cell."""
+    return [clean_text(n).alias(f"_t_{n}") for n in names]
+
+
 def player_records(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Typed player records; rows whose PLAYER_ID does not convert are dropped."""
-    df = select_raw(raw, PLAYER_COLUMNS).select(
-        to_integer("PLAYER_ID").alias("player_id"),
+    numbers = ("PLAYER_ID",) + PLAYER_NUMBERS
+    df = select_raw(raw, PLAYER_COLUMNS).select("*", *_trimmed(numbers)).select(
+        to_integer_text(F.col("_t_PLAYER_ID")).alias("player_id"),
         clean_text("FIRST_NAME").alias("first_name"),
         clean_text("LAST_NAME").alias("last_name"),
         present("DATE_OF_BIRTH").alias("date_of_birth"),
         clean_text("PLACE_OF_BIRTH").alias("place_of_birth"),
         clean_text("NATIONALITY").alias("nationality"),
         clean_text("SHOOTS").alias("shoots"),
-        *[to_integer(c).alias(c.lower()) for c in ("HEIGHT_CM", "WEIGHT_KG", "DRAFT_YEAR", "DRAFT_ROUND", "DRAFT_OVERALL")],
+        *[to_integer_text(F.col(f"_t_{c}")).alias(c.lower()) for c in PLAYER_NUMBERS],
     )
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"),
@@ -78,15 +102,16 @@ def player_records(raw: DataFrame, observation: Observation | None = None) -> Da
 
 def season_records(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Typed season lines; lines without player id, league or season are dropped."""
-    df = select_raw(raw, SEASON_COLUMNS).select(
-        to_integer("PLAYER_ID").alias("player_id"),
+    numbers = ("PLAYER_ID",) + SEASON_NUMBERS + ("PPG",)
+    df = select_raw(raw, SEASON_COLUMNS).select("*", *_trimmed(numbers)).select(
+        to_integer_text(F.col("_t_PLAYER_ID")).alias("player_id"),
         present("LEAGUE").alias("league"),
         present("LEAGUE_YEAR").alias("league_year"),
         clean_text("TEAM_NAME").alias("team_name"),
         clean_text("PRIMARY_POS").alias("primary_pos"),
         clean_text("PLAYER_URL").alias("player_url"),
-        *[to_integer(c).alias(c.lower()) for c in ("GP", "G", "A", "P", "PIM", "PLUS_MINUS")],
-        to_decimal("PPG").alias("ppg"),
+        *[to_integer_text(F.col(f"_t_{c}")).alias(c.lower()) for c in SEASON_NUMBERS],
+        to_decimal_text(F.col("_t_PPG")).alias("ppg"),
     )
     ok = F.col("player_id").isNotNull() & F.col("league").isNotNull() & F.col("league_year").isNotNull()
     if observation is not None:
