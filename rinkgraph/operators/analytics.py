@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkgraph.functions import sqltext
+from rinkgraph.operators import linking
 from rinkgraph.operators.patterns import edges, named_players, numbers, subjects_of_type, values, with_text
 from rinkgraph.vocab import DEFAULT_VOCAB, OWL_SAME_AS, RDFS_LABEL, SCHEMA_IMAGE, Vocabulary
 
@@ -210,3 +212,64 @@ def link_completeness(g: DataFrame, fragments=("gretzky", "lemieux", "orr"), v:
         .select("player", "name", "wikidata", "wiki", "photo").distinct()
     )
     return rows.select("name", "wikidata", "wiki", "photo").orderBy("name", "wikidata", "wiki", "photo")
+
+
+# Reference SQL (DuckDB, over the raw tables as views): each question answered
+# straight from the player, season and entity tables, without the graph.
+_L, _Y = sqltext.present("LEAGUE"), sqltext.present("LEAGUE_YEAR")
+_RAW_KEYS = f"(SELECT {_L} AS L, {_Y} AS Y FROM player_stats)"
+_NAMES = f"""names AS (
+  SELECT DISTINCT player_id, coalesce(first_name, 'nan') || ' ' || coalesce(last_name, 'nan') AS name
+  FROM {sqltext.player_rows()} WHERE coalesce(first_name, 'nan') <> '' AND coalesce(last_name, 'nan') <> '')"""
+_STINTS = f"stints AS (SELECT player_id, teams_count FROM ({linking.ID_MATCH_SQL}) WHERE teams_count > 0)"
+_NODE_PPG = f"""node_ppg AS (
+  SELECT DISTINCT player_id, {sqltext.slug('league')} AS lk, {sqltext.slug('league_year')} AS yk, ppg
+  FROM {sqltext.season_rows()} WHERE ppg IS NOT NULL)"""
+
+LEAGUE_AVERAGE_PPG_SQL = f"""
+WITH {_NODE_PPG},
+sums AS (SELECT lk, CAST(sum(ppg) * 1000000 AS HUGEINT) AS micro, count(*) AS n FROM node_ppg
+         WHERE ppg > 0 AND ppg < 4 GROUP BY lk),
+names AS (SELECT DISTINCT L AS leagueName, {sqltext.slug('L')} AS lk FROM {_RAW_KEYS} WHERE L IS NOT NULL)
+SELECT leagueName, CAST((micro + 500 * n) // (1000 * n) AS DOUBLE) / 1000.0 AS avgPPG
+FROM sums JOIN names USING (lk) ORDER BY avgPPG DESC, leagueName LIMIT 30
+"""
+
+TOP_SEASONS_SQL = f"""
+WITH {_NODE_PPG}, {_NAMES},
+labels AS (SELECT DISTINCT {sqltext.slug('L')} AS lk, {sqltext.slug('Y')} AS yk, L || ' ' || Y AS seasonLabel
+           FROM {_RAW_KEYS} WHERE L IS NOT NULL AND Y IS NOT NULL),
+league AS (SELECT DISTINCT {sqltext.slug('L')} AS lk FROM {_RAW_KEYS} WHERE L = 'NHL')
+SELECT seasonLabel, name, CAST(max(ppg) AS DOUBLE) AS maxPPG
+FROM node_ppg JOIN league USING (lk) JOIN labels USING (lk, yk) JOIN names USING (player_id)
+GROUP BY seasonLabel, name ORDER BY maxPPG DESC, seasonLabel, name LIMIT 20
+"""
+
+MOST_TEAMS_SQL = f"""
+WITH {_NAMES}, {_STINTS}
+SELECT name, CAST(sum(teams_count) AS BIGINT) AS teamCount FROM stints JOIN names USING (player_id)
+GROUP BY name ORDER BY teamCount DESC, name LIMIT 20
+"""
+
+PHOTO_COUNT_SQL = f"SELECT count(*) AS mitFoto FROM ({linking.ID_MATCH_SQL}) WHERE photo IS NOT NULL"
+
+NATIONALITY_DISTRIBUTION_SQL = f"""
+WITH nat AS (SELECT DISTINCT player_id, nationality FROM {sqltext.player_rows()} WHERE nationality IS NOT NULL),
+linked AS (SELECT player_id FROM ({linking.ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL)
+SELECT nationality, count(*) AS count FROM nat JOIN linked USING (player_id)
+GROUP BY nationality ORDER BY count DESC, nationality LIMIT 20
+"""
+
+JOURNEYMAN_STATS_SQL = f"""
+WITH {_NODE_PPG}, {_NAMES}, {_STINTS},
+node_gp AS (SELECT DISTINCT player_id, {sqltext.slug('league')} AS lk, {sqltext.slug('league_year')} AS yk, gp
+            FROM {sqltext.season_rows()} WHERE gp IS NOT NULL),
+pn AS (SELECT player_id, lk, yk, count(*) AS n_ppg, max(ppg) AS best FROM node_ppg GROUP BY ALL),
+gn AS (SELECT player_id, lk, yk, sum(gp) AS sum_gp FROM node_gp GROUP BY ALL),
+per_player AS (SELECT player_id, sum(n_ppg * sum_gp) AS games, max(best) AS best
+               FROM pn JOIN gn USING (player_id, lk, yk) GROUP BY player_id)
+SELECT name, CAST(sum(teams_count) AS BIGINT) AS wdTeams, CAST(sum(teams_count * games) AS BIGINT) AS totalGames,
+       CAST(max(best) AS DOUBLE) AS bestPPG
+FROM per_player JOIN stints USING (player_id) JOIN names USING (player_id)
+GROUP BY name ORDER BY wdTeams DESC, name LIMIT 20
+"""

@@ -161,3 +161,52 @@ def entity_records_from_triples(kb: DataFrame, v: KnowledgeBaseVocabulary = DEFA
         extract_entities(kb, v), extract_nationality(kb, v), extract_media(kb, v),
         extract_aliases(kb, v), extract_memberships(kb, v),
     )
+
+
+# Reference SQL (DuckDB, over kb_triples as a view) of the extraction questions.
+_ITEMS = (
+    "items AS (SELECT DISTINCT s AS item FROM kb_triples "
+    "WHERE p = 'http://kb.example.org/prop/direct/P31' AND o = 'http://kb.example.org/entity/Q5' "
+    "AND datatype IS NULL AND lang IS NULL "
+    "INTERSECT SELECT s FROM kb_triples WHERE p = 'http://kb.example.org/prop/direct/P641' "
+    "AND o = 'http://kb.example.org/entity/Q41466' AND datatype IS NULL AND lang IS NULL)"
+)
+_LABEL = "'http://www.w3.org/2000/01/rdf-schema#label'"
+
+EXTRACT_ENTITIES_SQL = f"""
+WITH {_ITEMS},
+labels AS (SELECT DISTINCT s AS item, o AS label FROM kb_triples WHERE p = {_LABEL} AND lang = 'en'),
+births AS (SELECT DISTINCT s AS item, o AS birth_date FROM kb_triples WHERE p = 'http://kb.example.org/prop/direct/P569'),
+ids AS (SELECT DISTINCT s AS item, o AS ep_id FROM kb_triples WHERE p = 'http://kb.example.org/prop/direct/P2481')
+SELECT DISTINCT item, label, birth_date, ep_id
+FROM items JOIN labels USING (item) LEFT JOIN births USING (item) LEFT JOIN ids USING (item)
+"""
+
+EXTRACT_NATIONALITY_SQL = f"""
+WITH {_ITEMS}
+SELECT c.s AS item, min(l.o) AS nationality
+FROM kb_triples c JOIN items i ON i.item = c.s
+JOIN kb_triples l ON l.s = c.o AND l.p = {_LABEL} AND l.lang = 'en' AND l.o <> ''
+WHERE c.p = 'http://kb.example.org/prop/direct/P27' AND c.datatype IS NULL AND c.lang IS NULL
+GROUP BY c.s
+"""
+
+EXTRACT_ALIASES_SQL = f"""
+WITH {_ITEMS}
+SELECT s AS item, list_sort(list(DISTINCT o)) AS aliases FROM kb_triples JOIN items ON item = s
+WHERE p = 'http://www.w3.org/2004/02/skos/core#altLabel' AND lang = 'en' AND o <> '' GROUP BY s
+"""
+
+EXTRACT_MEDIA_SQL = f"""
+WITH {_ITEMS},
+pages AS (SELECT a.s AS page, a.o AS item FROM kb_triples a
+          JOIN kb_triples b ON b.s = a.s AND b.p = 'http://schema.org/isPartOf'
+            AND b.o = 'https://en.encyclopedia.example.org/' AND b.datatype IS NULL AND b.lang IS NULL
+          WHERE a.p = 'http://schema.org/about' AND a.datatype IS NULL AND a.lang IS NULL),
+wiki AS (SELECT item, 'https://en.encyclopedia.example.org/wiki/' || replace(min(n.o), ' ', '_') AS wikipedia_en
+         FROM pages JOIN items USING (item)
+         JOIN kb_triples n ON n.s = pages.page AND n.p = 'http://schema.org/name' AND n.o <> '' GROUP BY item),
+photo AS (SELECT s AS item, min(o) AS photo FROM kb_triples JOIN items ON item = s
+          WHERE p = 'http://kb.example.org/prop/direct/P18' GROUP BY s)
+SELECT item, wikipedia_en, photo FROM wiki FULL JOIN photo USING (item)
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkgraph.functions import sqltext
 from rinkgraph.functions.names import display_name, fold, player_name_key, transliterate
 from rinkgraph.functions.similarity import sorted_token_ratio, token_sort
 from rinkgraph.functions.text import present, standard_date, standard_id, strip_ws, to_integer
@@ -307,3 +308,37 @@ def match_summary(matches: DataFrame, players: DataFrame) -> DataFrame:
         F.count_if(F.col("confidence") == "LOW").alias("low"),
         F.count_if(F.col("via").isNull()).alias("unmatched"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) of the linking steps.
+_EP_NORM = sqltext.standard_id("CAST(ep_id AS VARCHAR)")
+
+STANDARDIZE_ENTITY_IDS_SQL = f"SELECT wikidata_uri, ep_id AS ep_id_raw, {_EP_NORM} AS ep_id_norm FROM entity_cache"
+
+STANDARDIZE_ENTITY_DATES_SQL = f"""
+SELECT item, raw, {sqltext.standard_date('raw')} AS birthdate
+FROM (SELECT DISTINCT s AS item, o AS raw FROM kb_triples WHERE p = 'http://kb.example.org/prop/direct/P569')
+"""
+
+SHARED_EXTERNAL_IDS_SQL = f"""
+SELECT ep_id_norm, list_sort(list(DISTINCT wikidata_uri)) AS entities, min(wikidata_uri) AS winner
+FROM (SELECT wikidata_uri, {_EP_NORM} AS ep_id_norm FROM entity_cache) WHERE ep_id_norm IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT wikidata_uri) >= 2
+"""
+
+# One row per player id that converts, with its id-matched entity (NULL columns when unmatched).
+ID_MATCH_SQL = f"""
+SELECT p.player_id, e.wikidata_uri, nullif(e.label, '') AS matched_label, nullif(e.wikipedia_en, '') AS wikipedia_en,
+       nullif(e.photo, '') AS photo, coalesce(json_array_length(e.teams), 0) AS teams_count
+FROM (SELECT DISTINCT player_id FROM {sqltext.player_rows()}) p
+LEFT JOIN (SELECT CAST(ep_id_norm AS BIGINT) AS k, min(wikidata_uri) AS uri
+           FROM (SELECT wikidata_uri, {_EP_NORM} AS ep_id_norm FROM entity_cache)
+           WHERE TRY_CAST(ep_id_norm AS BIGINT) IS NOT NULL GROUP BY 1) w ON w.k = p.player_id
+LEFT JOIN entity_cache e ON e.wikidata_uri = w.uri
+"""
+
+LINK_BY_ID_SQL = f"""
+SELECT player_id, wikidata_uri, matched_label, wikipedia_en, photo, 'HIGH' AS confidence, 100.0 AS name_score,
+       CAST(teams_count AS INTEGER) AS teams_count
+FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL
+"""

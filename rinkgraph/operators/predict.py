@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkgraph.functions import sqltext
 from rinkgraph.functions.text import leading_int
 from rinkgraph.operators.patterns import edges, named_players, numbers, subjects_of_type, values
 from rinkgraph.vocab import DEFAULT_VOCAB, Vocabulary
@@ -333,3 +334,46 @@ def top_predictions(scored: DataFrame, limit: int = 30) -> DataFrame:
 def surprises(scored: DataFrame, limit: int = 10) -> DataFrame:
     return scored.where(F.col("correct") == 0).orderBy(F.col("prob_continue").desc(), "name", "pid").limit(
         limit).select("name", "predicted", "label", "maxPPG", "ageAtCutoff", "prob_continue")
+
+
+def _career_aggregates_sql(cutoff: int = DEFAULT_CUTOFF) -> str:
+    """Reference SQL (DuckDB, over the raw tables as views) of ``career_aggregates``."""
+    league, year = sqltext.present("LEAGUE"), sqltext.present("LEAGUE_YEAR")
+    seasons, players = sqltext.season_rows(), sqltext.player_rows()
+    lk, yk = sqltext.slug("league"), sqltext.slug("league_year")
+
+    def measure(column: str, name: str) -> str:
+        return (f"{name} AS (SELECT player_id, lk, yk, count(*) AS n, max(v) AS mx, sum(v) AS sm FROM "
+                f"(SELECT DISTINCT player_id, {lk} AS lk, {yk} AS yk, {column} AS v FROM {seasons} "
+                f"WHERE {column} IS NOT NULL) GROUP BY ALL)")
+
+    return f"""
+WITH years AS (SELECT DISTINCT {sqltext.slug('L')} AS lk, {sqltext.slug('Y')} AS yk, Y AS y
+               FROM (SELECT {league} AS L, {year} AS Y FROM player_stats) WHERE L IS NOT NULL AND Y IS NOT NULL),
+nodes AS (SELECT DISTINCT player_id, {lk} AS lk, {yk} AS yk FROM {seasons}),
+ny AS (SELECT player_id, lk, yk, count(*) AS n_y, min(y) AS first, max(y) AS last
+       FROM nodes JOIN years USING (lk, yk) WHERE substr(y, 1, 4) < '{cutoff}' GROUP BY ALL),
+{measure('ppg', 'm_ppg')}, {measure('gp', 'm_gp')}, {measure('g', 'm_g')}, {measure('p', 'm_p')},
+per_player AS (
+  SELECT player_id, count(*) AS numSeasons, coalesce(max(m_ppg.mx), 0) AS maxPPG,
+         sum(coalesce(m_gp.sm, 0) * n_y * greatest(coalesce(m_ppg.n, 0), 1) * greatest(coalesce(m_g.n, 0), 1)
+             * greatest(coalesce(m_p.n, 0), 1)) AS totalGP,
+         coalesce(max(m_g.mx), 0) AS maxGoals, coalesce(max(m_p.mx), 0) AS maxPoints,
+         min(first) AS firstSeason, max(last) AS lastSeason
+  FROM ny LEFT JOIN m_ppg USING (player_id, lk, yk) LEFT JOIN m_gp USING (player_id, lk, yk)
+  LEFT JOIN m_g USING (player_id, lk, yk) LEFT JOIN m_p USING (player_id, lk, yk) GROUP BY player_id),
+p AS (SELECT * FROM {players}),
+names AS (SELECT DISTINCT player_id, coalesce(first_name, 'nan') || ' ' || coalesce(last_name, 'nan') AS name
+          FROM p WHERE coalesce(first_name, 'nan') <> '' AND coalesce(last_name, 'nan') <> ''),
+people AS (SELECT DISTINCT names.player_id, name, b.birthDate, c.nationality FROM names
+           LEFT JOIN (SELECT DISTINCT player_id, date_of_birth AS birthDate FROM p WHERE date_of_birth IS NOT NULL) b
+             USING (player_id)
+           LEFT JOIN (SELECT DISTINCT player_id, nationality FROM p WHERE nationality IS NOT NULL) c USING (player_id))
+SELECT CAST(player_id AS VARCHAR) AS pid, name, birthDate, nationality, numSeasons, CAST(maxPPG AS DOUBLE) AS maxPPG,
+       CAST(totalGP AS BIGINT) AS totalGP, CAST(maxGoals AS BIGINT) AS maxGoals, CAST(maxPoints AS BIGINT) AS maxPoints,
+       firstSeason, lastSeason
+FROM people JOIN per_player USING (player_id)
+"""
+
+
+CAREER_AGGREGATES_SQL = _career_aggregates_sql()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rinkgraph.functions import sqltext
 from rinkgraph.functions.text import clean_text, present, to_decimal_text, to_integer_text
 
 PLAYER_COLUMNS = (
@@ -125,3 +126,8 @@ def read_player_records(spark: SparkSession, path: str, observation: Observation
 
 def read_season_records(spark: SparkSession, path: str, observation: Observation | None = None) -> DataFrame:
     return season_records(read_table(spark, path), observation)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) of the typed readers.
+READ_PLAYER_RECORDS_SQL = f"SELECT * FROM {sqltext.player_rows()}"
+READ_SEASON_RECORDS_SQL = f"SELECT * FROM {sqltext.season_rows()}"
