@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkgraph.functions import sqltext
+from rinkgraph.session import new_run_dir
 from rinkgraph.functions.text import leading_int
 from rinkgraph.operators.patterns import edges, named_players, numbers, subjects_of_type, values
 from rinkgraph.vocab import DEFAULT_VOCAB, Vocabulary
@@ -235,12 +236,15 @@ def _feature_frame(df: DataFrame) -> DataFrame:
 
 
 def train_classifier(train: DataFrame, trees: int = 200, depth: int = 8, seed: int = 42,
-                     partitions: int = 8) -> PipelineModel:
+                     partitions: int = 8, path: str | None = None) -> PipelineModel:
     """Random forest on the ten features, classes balanced by weight.
 
     Three features are tried per split (the integer square root of ten).  The
     input is hash-partitioned by its key and sorted inside each partition, so
-    the trees depend only on the rows and the seed.
+    the trees depend only on the rows and the seed.  The fitted model is saved
+    under ``path`` (default: a fresh folder in the checkpoint root) and
+    reopened from there; the reopened model carries no training summary, whose
+    session reference would otherwise make scoring tasks unserializable.
     """
     rows = (
         _feature_frame(train).join(class_weights(train), "label")
@@ -251,7 +255,10 @@ def train_classifier(train: DataFrame, trees: int = 200, depth: int = 8, seed: i
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label_d", weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed,
         featureSubsetStrategy=str(math.isqrt(len(FEATURES))), impurity="gini")
-    return Pipeline(stages=[assembler, forest]).fit(rows)
+    model = Pipeline(stages=[assembler, forest]).fit(rows)
+    path = path or new_run_dir(train.sparkSession, "model")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score_players(model: PipelineModel, test: DataFrame) -> DataFrame:

@@ -175,10 +175,8 @@ class Workspace:
     @cached_property
     def model(self) -> PipelineModel:
         """The trained forest, saved with the run and reopened from there."""
-        model = predict.train_classifier(self.cohort.where(F.col("split") == "train"))
         path = f"{self.stage_path('model')}-{uuid.uuid4().hex[:8]}"
-        model.write().save(path)
-        return PipelineModel.load(path)
+        return predict.train_classifier(self.cohort.where(F.col("split") == "train"), path=path)
 
     @cached_property
     def scored(self) -> DataFrame:
