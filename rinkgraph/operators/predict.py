@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rinkgraph.functions import sqltext
 from rinkgraph.session import new_run_dir
 from rinkgraph.functions.text import leading_int
-from rinkgraph.operators.patterns import edges, named_players, numbers, subjects_of_type, values
+from rinkgraph.operators.patterns import edges, named_players, numbers, values
 from rinkgraph.vocab import DEFAULT_VOCAB, Vocabulary
 
 FEATURES = ("numSeasons", "maxPPG", "avgPPG", "totalGP", "maxGoals", "maxPoints", "ageAtCutoff", "careerLength",
@@ -108,16 +108,21 @@ def _local(node: F.Column, prefix: str) -> F.Column:
     return F.substring(node, len(prefix) + 1, 1 << 20)
 
 
-def _played_in(g: DataFrame, v: Vocabulary, league: str, cutoff: int) -> DataFrame:
-    """Distinct players with a stat node in ``league`` (a node IRI) in a season before the cutoff."""
-    in_league = edges(g, v.o("inLeague"), "stats", "league").where(F.col("league") == league)
-    seasons = _stat_seasons(g, v).where(F.substring("y", 1, 4) < F.lit(str(cutoff)))
-    return seasons.join(in_league, "stats", "left_semi").select("player").distinct()
+def career_flags(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, league: str | None = None,
+                 v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
+    """Per player, from one pass over its stat nodes and season years.
 
-
-def _continued(g: DataFrame, v: Vocabulary, cutoff: int) -> DataFrame:
-    """Distinct players with any stat node in a season starting in or after the cutoff year."""
-    return _stat_seasons(g, v).where(F.substring("y", 1, 4) >= F.lit(str(cutoff))).select("player").distinct()
+    ``playedNHL``: a stat node in ``league`` (a league node IRI, default the
+    NHL node) in a season before the cutoff.  ``label``: a stat node in a
+    season starting in or after the cutoff year.
+    """
+    league = league or v.r("league_NHL")
+    y4 = F.substring("y", 1, 4)
+    rows = _stat_seasons(g, v).join(edges(g, v.o("inLeague"), "stats", "league"), "stats", "left")
+    return rows.groupBy("player").agg(
+        F.max(((y4 < F.lit(str(cutoff))) & (F.col("league") == league)).cast("int")).alias("playedNHL"),
+        F.max((y4 >= F.lit(str(cutoff))).cast("int")).alias("label"),
+    )
 
 
 def nationality_codes(df: DataFrame) -> DataFrame:
@@ -135,13 +140,12 @@ def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons
     """The labelled cohort: career aggregates, derived features, league experience and label."""
     agg = career_aggregates(g, cutoff, v).where(F.col("numSeasons") >= min_seasons)
     prefix = v.r("player_")
-    nhl = _played_in(g, v, v.r("league_NHL"), cutoff).select(
-        _local(F.col("player"), prefix).alias("pid"), F.lit(1).alias("nhl"))
-    cont = _continued(g, v, cutoff).select(_local(F.col("player"), prefix).alias("pid"), F.lit(1).alias("cont"))
+    flags = career_flags(g, cutoff, None, v).select(
+        _local(F.col("player"), prefix).alias("pid"), F.col("playedNHL").alias("nhl"), F.col("label").alias("cont"))
     first, last = leading_int("firstSeason"), leading_int("lastSeason")
     rows = (
         agg.withColumn("nationality", F.coalesce("nationality", F.lit("Unknown")))
-        .join(nhl, "pid", "left").join(cont, "pid", "left")
+        .join(flags, "pid", "left")
         .select(
             *GROUP, "numSeasons", "maxPPG",
             (F.col("maxPPG") / F.col("numSeasons")).alias("avgPPG"),

@@ -20,7 +20,7 @@ from rinkgraph.plans.workspace import workspace_for
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
 from rinkgraph.sources import pages as pg
-from rinkgraph.sources.raw import player_records, read_table, season_records
+from rinkgraph.sources.raw import read_table
 from rinkgraph.sources.reports import write_report
 from rinkgraph.sources.turtle import write_turtle
 from rinkgraph.streaming import jobs as streams
@@ -34,11 +34,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _players(spark, tables_dir):
-    return player_records(_table(spark, tables_dir, "player_dim"))
+    return workspace_for(spark, tables_dir).players
 
 
 def _seasons(spark, tables_dir):
-    return season_records(_table(spark, tables_dir, "player_stats"))
+    return workspace_for(spark, tables_dir).seasons
 
 
 def _entities(spark, tables_dir):
@@ -115,7 +115,7 @@ def build_base_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, write and export the base graph; one row of counts."""
     ws = workspace_for(spark, tables_dir)
     g = ws.base_graph
-    write_turtle(g, ws.stage_path("base_graph_turtle"))
+    write_turtle(g, ws.stage_path("base_graph_turtle"), distinct=False)
     raw = ws.raw("player_stats")
     keys = raw.select(present(F.col("LEAGUE").cast("string")).alias("league"),
                       present(F.col("LEAGUE_YEAR").cast("string")).alias("year")).where(F.col("league").isNotNull())
@@ -135,7 +135,7 @@ def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_graph_turtle(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = workspace_for(spark, tables_dir)
     path = new_run_dir(spark, "turtle")
-    n = write_turtle(ws.merged_graph, path)
+    n = write_turtle(ws.merged_graph, path, distinct=False)
     return spark.createDataFrame([(n,)], "triples_written bigint")
 
 
@@ -252,7 +252,7 @@ def league_slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_stat_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.conflicting_stat_nodes(triples.stats_triples(_seasons(spark, tables_dir)))
+    return profiles.conflicting_stat_nodes(workspace_for(spark, tables_dir).base_graph)
 
 
 def orphan_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,14 +66,15 @@ class Workspace:
         except MissingInputError:
             return False
 
-    @property
+    @cached_property
     def players(self) -> DataFrame:
-        """Typed player records (rejected rows counted in ``player_obs``)."""
-        return player_records(self.raw("player_dim"))
+        """Typed player records, cleaned once and staged (rejected rows counted in ``player_obs``)."""
+        return self.materialize(player_records(self.raw("player_dim"), self.player_obs), "players")
 
-    @property
+    @cached_property
     def seasons(self) -> DataFrame:
-        return season_records(self.raw("player_stats"))
+        """Typed season lines, cleaned once and staged (rejected rows counted in ``season_obs``)."""
+        return self.materialize(season_records(self.raw("player_stats"), self.season_obs), "seasons")
 
     def stage_path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -88,13 +89,7 @@ class Workspace:
     @cached_property
     def base_graph(self) -> DataFrame:
         """The base graph, written partitioned by predicate and reopened."""
-        g = triples.base_graph(
-            self.spark,
-            player_records(self.raw("player_dim"), self.player_obs),
-            self.raw("player_stats"),
-            season_records(self.raw("player_stats"), self.season_obs),
-            self.vocab,
-        )
+        g = triples.base_graph(self.spark, self.players, self.raw("player_stats"), self.seasons, self.vocab)
         write_graph(g, self.stage_path("base_graph"))
         log.info("base graph written; player rows %s, season rows %s", self.player_obs.get, self.season_obs.get)
         return read_graph(self.spark, self.stage_path("base_graph"))
