@@ -159,23 +159,42 @@ def link_by_id(players: DataFrame, entities: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- name pass
 
-def _salted_date_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Equi-join on ``key`` where a key with many pairs is split over many tasks.
-
-    Per key the number of pairs is known from two small counts; a key whose
-    pair count exceeds ``PAIRS_PER_TASK`` gets n salt values: left rows pick one
-    by hash, right rows are copied once per salt value.  The result is exactly
-    the plain join.
+def salted_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Equi-join on ``key`` where a key with many pairs is split over a grid of tasks.
+
+    The pair count of each key comes from two small per-key counts.  A key
+    with more than ``pairs_per_task`` pairs gets an a x b grid: each left row
+    takes one row of the grid by hash and is copied to its b cells, each right
+    row takes one column and is copied to its a cells, so every pair meets in
+    exactly one cell.  The grid shape follows the side sizes (a / b close to
+    n_left / n_right), which keeps the copies near sqrt(pairs) per side instead
+    of copying a whole side once per task.  The result is exactly the plain
+    join; keys with few pairs get a 1 x 1 grid and are not copied.
     """
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("nl"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("nr"))
-    salts = lc.join(rc, key).select(
-        key, F.greatest(F.lit(1), F.ceil(F.col("nl") * F.col("nr") / F.lit(PAIRS_PER_TASK))).cast("int").alias("n_salt"))
-    lsalted = left.join(salts, key).withColumn(
-        "salt", F.pmod(F.xxhash64(*[c for c in left.columns]), F.col("n_salt")).cast("int")).drop("n_salt")
-    rsalted = right.join(salts, key).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))).drop("n_salt")
-    return lsalted.join(rsalted, [key, "salt"]).drop("salt")
+    cells = F.greatest(F.lit(1.0), F.ceil(F.col("nl") * F.col("nr") / F.lit(pairs_per_task)))
+    a = F.least(F.col("nl"), F.greatest(F.lit(1), F.ceil(F.sqrt(cells * F.col("nl") / F.col("nr")))))
+    grid = (
+        lc.join(rc, key)
+        .select(key, "nl", "nr", cells.alias("cells"))
+        .select(key, "cells", "nr", a.cast("int").alias("a"))
+        .select(key, "a", F.least(F.col("nr"), F.greatest(F.lit(1), F.ceil(F.col("cells") / F.col("a"))))
+                .cast("int").alias("b"))
+    )
+    lsalted = (
+        left.join(grid, key)
+        .withColumn("_row", F.pmod(F.xxhash64(*left.columns), F.col("a")).cast("int"))
+        .withColumn("_col", F.explode(F.sequence(F.lit(0), F.col("b") - 1)))
+        .drop("a", "b")
+    )
+    rsalted = (
+        right.join(grid, key)
+        .withColumn("_col", F.pmod(F.xxhash64(*right.columns), F.col("b")).cast("int"))
+        .withColumn("_row", F.explode(F.sequence(F.lit(0), F.col("a") - 1)))
+        .drop("a", "b")
+    )
+    return lsalted.join(rsalted, [key, "_row", "_col"]).drop("_row", "_col")
 
 
 def block_candidates(raw_players: DataFrame, matched: DataFrame, entities: DataFrame) -> DataFrame:
@@ -200,7 +219,7 @@ def block_candidates(raw_players: DataFrame, matched: DataFrame, entities: DataF
         .where("candidate is not null and candidate != ''").distinct()
     )
     return (
-        _salted_date_join(open_players, names, "birthdate")
+        salted_join(open_players, names, "birthdate")
         .select("player_id", "player_name", "wikidata_uri", "candidate").distinct()
     )
 

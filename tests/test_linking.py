@@ -73,3 +73,16 @@ def test_cascade_keeps_id_matches(spark, data_dir):
     named = fuzzy.where("pass = 'name'")
     assert named.join(by_id, "player_id", "left_semi").count() == 0
     assert named.where(F.col("confidence").isin("MEDIUM", "LOW")).count() == named.count()
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    left = spark.range(3000).select(
+        F.when(F.col("id") < 2000, F.lit("hot")).otherwise((F.col("id") % 37).cast("string")).alias("k"),
+        F.col("id").alias("l"))
+    right = spark.range(400).select(
+        F.when(F.col("id") < 100, F.lit("hot")).otherwise((F.col("id") % 41).cast("string")).alias("k"),
+        F.col("id").alias("r"))
+    got = linking.salted_join(left, right, "k", pairs_per_task=50)
+    want = left.join(right, "k")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
