@@ -361,3 +361,21 @@ SELECT player_id, wikidata_uri, matched_label, wikipedia_en, photo, 'HIGH' AS co
        CAST(teams_count AS INTEGER) AS teams_count
 FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL
 """
+
+_OUR_NAME = sqltext.strip(
+    f"coalesce({sqltext.present('FIRST_NAME')}, 'nan') || ' ' || coalesce({sqltext.present('LAST_NAME')}, 'nan')")
+
+MATCH_REPORT_SQL = f"""
+WITH names AS (SELECT player_id, min(our_name) AS our_name
+               FROM (SELECT {sqltext.to_integer('PLAYER_ID')} AS player_id, {_OUR_NAME} AS our_name FROM player_dim)
+               WHERE player_id IS NOT NULL GROUP BY player_id)
+SELECT player_id, our_name, matched_label, 100.0 AS name_score, 'HIGH' AS confidence, wikidata_uri, wikipedia_en,
+       CAST(teams_count AS INTEGER) AS teams_count, photo IS NOT NULL AS has_photo
+FROM ({ID_MATCH_SQL}) JOIN names USING (player_id) WHERE wikidata_uri IS NOT NULL
+"""
+
+ENRICH_PLAYER_GRAPH_SQL = f"""
+SELECT count(*) AS players, count(wikidata_uri) AS by_id, CAST(0 AS BIGINT) AS by_name, count(wikidata_uri) AS high,
+       CAST(0 AS BIGINT) AS medium, CAST(0 AS BIGINT) AS low, count(*) - count(wikidata_uri) AS unmatched
+FROM ({ID_MATCH_SQL})
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkgraph.functions import rdf
+from rinkgraph.functions import rdf, sqltext
 from rinkgraph.functions.text import present, slug
 from rinkgraph.vocab import (
     CLASSES, DEFAULT_VOCAB, FOAF_NAME, OWL_CLASS, OWL_SAME_AS, RDF_TYPE, RDFS_LABEL, SCHEMA_IMAGE,
@@ -188,3 +188,151 @@ def membership_triples(matches: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> Dat
         .select(*rdf.TRIPLE_COLUMNS)
         .distinct()
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views) of the graph mappings,
+# with the default namespaces.  Numbers are written in the same canonical text.
+_RES, _ONT = DEFAULT_VOCAB.res, DEFAULT_VOCAB.ont
+_XSD = "http://www.w3.org/2001/XMLSchema#"
+
+
+def _sql_decimal(x: str) -> str:
+    t = f"CAST(CAST(({x}) AS DECIMAL(38,6)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({t}, '0+$', ''), '\\.$', '.0')"
+
+
+def _sql_player_triples() -> str:
+    named = "coalesce(first_name, 'nan') <> '' AND coalesce(last_name, 'nan') <> ''"
+    node = f"'{_RES}player_' || CAST(player_id AS VARCHAR)"
+    parts = [
+        f"SELECT {node}, '{RDF_TYPE}', '{_ONT}Player', NULL, NULL FROM p",
+        f"SELECT {node}, '{FOAF_NAME}', coalesce(first_name, 'nan') || ' ' || coalesce(last_name, 'nan'), "
+        f"'{_XSD}string', NULL FROM p WHERE {named}",
+        f"SELECT {node}, '{_ONT}firstName', coalesce(first_name, 'nan'), '{_XSD}string', NULL FROM p WHERE {named}",
+        f"SELECT {node}, '{_ONT}lastName', coalesce(last_name, 'nan'), '{_XSD}string', NULL FROM p WHERE {named}",
+        f"SELECT {node}, '{_ONT}birthDate', date_of_birth, '{_XSD}date', NULL FROM p WHERE date_of_birth IS NOT NULL",
+    ]
+    for column, prop in (("place_of_birth", "birthPlace"), ("nationality", "nationality"), ("shoots", "shoots")):
+        parts.append(f"SELECT {node}, '{_ONT}{prop}', {column}, '{_XSD}string', NULL FROM p WHERE {column} IS NOT NULL")
+    for column, prop in (("height_cm", "heightCm"), ("weight_kg", "weightKg"), ("draft_year", "draftYear"),
+                         ("draft_round", "draftRound"), ("draft_overall", "draftOverall")):
+        parts.append(f"SELECT {node}, '{_ONT}{prop}', CAST({column} AS VARCHAR), '{_XSD}integer', NULL FROM p "
+                     f"WHERE {column} IS NOT NULL")
+    body = " UNION ALL ".join(parts)
+    return f"WITH p AS (SELECT * FROM {sqltext.player_rows()}) SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)"
+
+
+def _sql_league_triples() -> str:
+    node = f"'{_RES}league_' || {sqltext.slug('L')}"
+    keys = f"(SELECT DISTINCT {sqltext.present('LEAGUE')} AS L FROM player_stats) WHERE L IS NOT NULL"
+    return (
+        f"SELECT DISTINCT * FROM ("
+        f"SELECT {node}, '{RDF_TYPE}', '{_ONT}League', NULL, NULL FROM {keys} UNION ALL "
+        f"SELECT {node}, '{_ONT}leagueName', L, '{_XSD}string', NULL FROM {keys} UNION ALL "
+        f"SELECT {node}, '{RDFS_LABEL}', L, '{_XSD}string', NULL FROM {keys}) AS t(s, p, o, datatype, lang)"
+    )
+
+
+def _sql_season_triples() -> str:
+    node = f"'{_RES}season_' || {sqltext.slug('L')} || '_' || {sqltext.slug('Y')}"
+    keys = (f"(SELECT DISTINCT {sqltext.present('LEAGUE')} AS L, {sqltext.present('LEAGUE_YEAR')} AS Y "
+            f"FROM player_stats) WHERE L IS NOT NULL AND Y IS NOT NULL")
+    return (
+        f"SELECT DISTINCT * FROM ("
+        f"SELECT {node}, '{RDF_TYPE}', '{_ONT}Season', NULL, NULL FROM {keys} UNION ALL "
+        f"SELECT {node}, '{_ONT}seasonYear', Y, '{_XSD}string', NULL FROM {keys} UNION ALL "
+        f"SELECT {node}, '{_ONT}inLeague', '{_RES}league_' || {sqltext.slug('L')}, NULL, NULL FROM {keys} UNION ALL "
+        f"SELECT {node}, '{RDFS_LABEL}', L || ' ' || Y, '{_XSD}string', NULL FROM {keys}"
+        f") AS t(s, p, o, datatype, lang)"
+    )
+
+
+def _sql_stats_triples() -> str:
+    lk, yk = sqltext.slug("league"), sqltext.slug("league_year")
+    node = f"'{_RES}stats_' || CAST(player_id AS VARCHAR) || '_' || {lk} || '_' || {yk}"
+    player = f"'{_RES}player_' || CAST(player_id AS VARCHAR)"
+    parts = [
+        f"SELECT {node}, '{RDF_TYPE}', '{_ONT}CareerStats', NULL, NULL FROM s",
+        f"SELECT {player}, '{_ONT}hasStats', {node}, NULL, NULL FROM s",
+        f"SELECT {node}, '{_ONT}inLeague', '{_RES}league_' || {lk}, NULL, NULL FROM s",
+        f"SELECT {node}, '{_ONT}inSeason', '{_RES}season_' || {lk} || '_' || {yk}, NULL, NULL FROM s",
+        f"SELECT {node}, '{_ONT}position', primary_pos, '{_XSD}string', NULL FROM s WHERE primary_pos IS NOT NULL",
+        f"SELECT {player}, '{SCHEMA_URL}', player_url, '{_XSD}string', NULL FROM s WHERE player_url IS NOT NULL",
+    ]
+    for column, prop, dtype in STAT_MEASURES:
+        value = _sql_decimal(column) if dtype.endswith("decimal") else f"CAST({column} AS VARCHAR)"
+        parts.append(f"SELECT {node}, '{_ONT}{prop}', {value}, '{dtype}', NULL FROM s WHERE {column} IS NOT NULL")
+    body = " UNION ALL ".join(parts)
+    return f"WITH s AS (SELECT * FROM {sqltext.season_rows()}) SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)"
+
+
+PLAYER_TRIPLES_SQL = _sql_player_triples()
+LEAGUE_TRIPLES_SQL = _sql_league_triples()
+SEASON_TRIPLES_SQL = _sql_season_triples()
+STATS_TRIPLES_SQL = _sql_stats_triples()
+
+
+def _sql_link_triples() -> str:
+    from rinkgraph.operators.linking import ID_MATCH_SQL
+
+    node = f"'{_RES}player_' || CAST(player_id AS VARCHAR)"
+    parts = [
+        f"SELECT {node}, '{OWL_SAME_AS}', wikidata_uri, NULL, NULL FROM m",
+        f"SELECT {node}, '{_ONT}wikidataURI', wikidata_uri, '{_XSD}string', NULL FROM m",
+        f"SELECT {node}, '{_ONT}matchConfidence', 'HIGH', '{_XSD}string', NULL FROM m",
+        f"SELECT {node}, '{_ONT}nameMatchScore', '100.0', '{_XSD}decimal', NULL FROM m",
+        f"SELECT {node}, '{SCHEMA_URL}', wikipedia_en, '{_XSD}string', NULL FROM m WHERE wikipedia_en IS NOT NULL",
+        f"SELECT {node}, '{_ONT}wikipediaEN', wikipedia_en, '{_XSD}string', NULL FROM m WHERE wikipedia_en IS NOT NULL",
+        f"SELECT {node}, '{SCHEMA_IMAGE}', photo, '{_XSD}string', NULL FROM m WHERE photo IS NOT NULL",
+    ]
+    body = " UNION ALL ".join(parts)
+    return (f"WITH m AS (SELECT * FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL) "
+            f"SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)")
+
+
+def _sql_membership_triples() -> str:
+    from rinkgraph.operators.linking import ID_MATCH_SQL
+
+    teams = ("from_json(e.teams, '[{\"name\": \"VARCHAR\", \"start\": \"VARCHAR\", \"end\": \"VARCHAR\"}]')")
+    stints = f"""
+    stints AS (
+      SELECT m.player_id, t.i - 1 AS i, t.x.name AS name, t.x.start AS start, t.x."end" AS finish
+      FROM (SELECT * FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL) m
+      JOIN entity_cache e USING (wikidata_uri),
+      LATERAL (SELECT x, row_number() OVER (ORDER BY x.name NULLS FIRST, x.start NULLS FIRST, x."end" NULLS FIRST) AS i
+               FROM (SELECT {{'name': nullif(y.name, ''), 'start': nullif(y.start, ''), 'end': nullif(y."end", '')}} AS x
+                     FROM (SELECT unnest({teams}) AS y))) t)"""
+    node = f"'{_RES}wdteam_' || CAST(player_id AS VARCHAR) || '_' || coalesce({sqltext.slug('name')}, '') || '_' || CAST(i AS VARCHAR)"
+    parts = [
+        f"SELECT {node}, '{RDF_TYPE}', '{_ONT}Team', NULL, NULL FROM stints",
+        f"SELECT {node}, '{RDFS_LABEL}', name, '{_XSD}string', NULL FROM stints WHERE name IS NOT NULL",
+        f"SELECT '{_RES}player_' || CAST(player_id AS VARCHAR), '{_ONT}playsFor', {node}, NULL, NULL FROM stints",
+        f"SELECT {node}, '{_ONT}memberFrom', start, '{_XSD}date', NULL FROM stints WHERE start IS NOT NULL",
+        f"SELECT {node}, '{_ONT}memberUntil', finish, '{_XSD}date', NULL FROM stints WHERE finish IS NOT NULL",
+    ]
+    body = " UNION ALL ".join(parts)
+    return f"WITH {stints} SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)"
+
+
+LINK_TRIPLES_SQL = _sql_link_triples()
+MEMBERSHIP_TRIPLES_SQL = _sql_membership_triples()
+
+
+def _sql_base_graph_counts() -> str:
+    ontology = " UNION ALL ".join(
+        f"SELECT '{_ONT}{c}', '{RDF_TYPE}', '{OWL_CLASS}', NULL, NULL UNION ALL "
+        f"SELECT '{_ONT}{c}', '{RDFS_LABEL}', '{c}', '{_XSD}string', NULL" for c in CLASSES)
+    graph = " UNION ".join(f"({q})" for q in (ontology, PLAYER_TRIPLES_SQL, LEAGUE_TRIPLES_SQL, SEASON_TRIPLES_SQL,
+                                              STATS_TRIPLES_SQL))
+    league, year = sqltext.present("LEAGUE"), sqltext.present("LEAGUE_YEAR")
+    return f"""
+SELECT (SELECT count(*) FROM ({graph})) AS triples,
+       (SELECT count(*) FROM {sqltext.player_rows()}) AS players,
+       (SELECT count(DISTINCT {league}) FROM player_stats) AS leagues,
+       (SELECT count(*) FROM (SELECT DISTINCT {league} AS L, {year} AS Y FROM player_stats)
+         WHERE L IS NOT NULL AND Y IS NOT NULL) AS seasons,
+       (SELECT count(*) FROM {sqltext.season_rows()}) AS stat_rows
+"""
+
+
+BUILD_BASE_GRAPH_SQL = _sql_base_graph_counts()
