@@ -83,3 +83,24 @@ def season_rows(table: str = "player_stats") -> str:
         f"{to_decimal('PPG')} AS ppg FROM {table}) "
         f"WHERE player_id IS NOT NULL AND league IS NOT NULL AND league_year IS NOT NULL)"
     )
+
+
+# White space as a regular-expression class, for suffix patterns.
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS) + "]"
+_LETTERS = (("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"), ("Đ", "D"), ("ß", "ss"), ("ẞ", "SS"),
+            ("æ", "ae"), ("Æ", "AE"))
+
+
+def fold(x: str) -> str:
+    """Transliterate (accents dropped, stroke letters and ligatures spelled out), lowercase, trim."""
+    out = f"strip_accents({x})"
+    for src, dst in _LETTERS:
+        out = f"replace({out}, '{src}', '{dst}')"
+    return strip(f"lower({out})")
+
+
+def name_key(first: str, last: str) -> str:
+    """Match key of a player record: position suffix dropped from each part, joined, folded."""
+    parts = [f"regexp_replace({strip(f'coalesce({present(c)}, {chr(39)}nan{chr(39)})')}, "
+             f"'{_WS_CLASS}*\\([A-Z/]+\\){_WS_CLASS}*$', '')" for c in (first, last)]
+    return fold(f"{parts[0]} || ' ' || {parts[1]}")

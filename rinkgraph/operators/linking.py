@@ -379,3 +379,45 @@ SELECT count(*) AS players, count(wikidata_uri) AS by_id, CAST(0 AS BIGINT) AS b
        CAST(0 AS BIGINT) AS medium, CAST(0 AS BIGINT) AS low, count(*) - count(wikidata_uri) AS unmatched
 FROM ({ID_MATCH_SQL})
 """
+
+STANDARDIZE_PLAYER_NAMES_SQL = f"""
+SELECT DISTINCT player_id, name_norm FROM (
+  SELECT {sqltext.to_integer('PLAYER_ID')} AS player_id, {sqltext.name_key('FIRST_NAME', 'LAST_NAME')} AS name_norm
+  FROM player_dim) WHERE player_id IS NOT NULL
+"""
+
+BLOCK_CANDIDATES_SQL = f"""
+WITH matched AS (SELECT player_id FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL),
+players AS (
+  SELECT DISTINCT * FROM (
+    SELECT {sqltext.to_integer('PLAYER_ID')} AS player_id,
+           {sqltext.standard_date(sqltext.present('DATE_OF_BIRTH'))} AS birthdate,
+           {sqltext.name_key('FIRST_NAME', 'LAST_NAME')} AS player_name
+    FROM player_dim)
+  WHERE player_id IS NOT NULL AND birthdate IS NOT NULL AND player_id NOT IN (SELECT player_id FROM matched)),
+names AS (
+  SELECT DISTINCT wikidata_uri, birthdate, {sqltext.fold('name')} AS candidate
+  FROM (SELECT wikidata_uri, nullif(birthdate, '') AS birthdate,
+               unnest(list_concat([nullif(label, '')], coalesce(from_json(alt_labels, '["VARCHAR"]'), []))) AS name
+        FROM entity_cache)
+  WHERE birthdate IS NOT NULL)
+SELECT DISTINCT player_id, player_name, wikidata_uri, candidate
+FROM players JOIN names USING (birthdate) WHERE candidate IS NOT NULL AND candidate <> ''
+"""
+
+
+def _sql_nationality_tokens(x: str) -> str:
+    synonyms = " ".join(
+        f"WHEN '{k}' THEN [{', '.join(repr(v) for v in vs)}]" for k, vs in COUNTRY_SYNONYMS.items())
+    parts = f"list_transform(string_split({x}, '/'), lambda t: {sqltext.fold('t')})"
+    expanded = f"flatten(list_transform({parts}, lambda t: list_concat([t], CASE t {synonyms} ELSE [] END)))"
+    first_seen = f"list_filter({expanded}, lambda t, i: NOT list_contains(({expanded})[1:i - 1], t))"
+    empty = f"({x}) IS NULL OR lower({sqltext.strip(x)}) IN ('', 'nan', 'none')"
+    return f"CASE WHEN {empty} THEN CAST([] AS VARCHAR[]) ELSE {first_seen} END"
+
+
+EXPAND_NATIONALITIES_SQL = f"""
+SELECT player_id, nationality, {_sql_nationality_tokens('nationality')} AS tokens FROM (
+  SELECT DISTINCT {sqltext.to_integer('PLAYER_ID')} AS player_id, NATIONALITY AS nationality FROM player_dim)
+WHERE player_id IS NOT NULL
+"""
