@@ -373,13 +373,14 @@ PREDICTION_COLUMNS = ("name", "ageAtCutoff", "playedNHL", "maxPPG", "avgPPG", "n
 
 
 def predict_career_continuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole prediction job: reports to the log, predictions to CSV, test rows returned."""
+    """Whole prediction job: reports printed, predictions written as CSV, test rows returned."""
     ws = workspace_for(spark, tables_dir)
     scored = ws.scored
-    for title, report in (("classification report", predict.classification_report(scored)),
-                          ("confusion matrix", predict.confusion_matrix(scored)),
-                          ("feature importance", predict.feature_importance(ws.model, spark))):
-        log.info("%s:\n%s", title, "\n".join(str(r.asDict()) for r in report.collect()))
+    for title, report in (("Classification report", predict.classification_report(scored)),
+                          ("Confusion matrix", predict.confusion_matrix(scored).orderBy("label", "predicted")),
+                          ("Feature importance", predict.feature_importance(ws.model, spark).orderBy("rank"))):
+        print(title)
+        report.show(truncate=False)
     out = scored.select(*PREDICTION_COLUMNS)
     write_report(out, ws.stage_path("predictions_csv"), [F.col("prob_continue").desc(), "name"])
     return out.orderBy(F.col("prob_continue").desc(), "name")
