@@ -93,51 +93,68 @@ def season_triples(raw_stats: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> DataF
     return rdf.emit(seasons, season_node(v, F.col("league"), F.col("year")), terms)
 
 
-def stats_triples(seasons: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
-    """Career-stat nodes of typed season lines (``sources.raw.season_records``).
+def _term(make, prop: str):
+    """A one-argument function mapping an array element to a (p, o, datatype, lang) term."""
+    def term(x):
+        return make(prop, x)
+    return term
+
 
-    Lines of one player, league and season share a node: equal values collapse,
-    different values all stay.
+def stats_triples(seasons: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
+    """Career-stat nodes of typed season lines (``sources.raw.season_records``), as a set.
+
+    Lines of one player, league and season share a node: equal values
+    collapse, different values all stay.  The lines are grouped by node key
+    first, with the distinct values of each measure collected per node (a
+    partial aggregation, so repeated lines collapse before the shuffle); each
+    node then expands to triples that are already distinct, so no shuffle of
+    the much larger triple rows is needed.  The player's URL triples are the
+    one piece keyed by player, de-duplicated on their own.
     """
-    node = stats_node(v, "player_id", F.col("league"), F.col("league_year"))
-    player = player_node(v, "player_id")
-    node_terms = [
+    league_key, year_key = slug("league"), slug("league_year")
+    measures = [(column, prop, dtype) for column, prop, dtype in STAT_MEASURES]
+    nodes = seasons.groupBy(F.col("player_id"), league_key.alias("lk"), year_key.alias("yk")).agg(
+        F.collect_set("primary_pos").alias("positions"),
+        *[F.collect_set(column).alias(column) for column, _, _ in measures],
+    )
+    node = F.concat(F.lit(v.r("stats_")), F.col("player_id").cast("string"), F.lit("_"), F.col("lk"), F.lit("_"),
+                    F.col("yk"))
+    fixed = F.array(
         rdf.iri(RDF_TYPE, F.lit(v.o("CareerStats"))),
-        rdf.iri(v.o("inLeague"), league_node(v, F.col("league"))),
-        rdf.iri(v.o("inSeason"), season_node(v, F.col("league"), F.col("league_year"))),
-        rdf.text(v.o("position"), F.col("primary_pos")),
-    ]
-    for column, prop, dtype in STAT_MEASURES:
-        make = rdf.decimal if dtype.endswith("decimal") else rdf.integer
-        node_terms.append(make(v.o(prop), F.col(column)))
-    # Edges whose subject is the player: (player, hasStats, node), (player, schema:url, url).
-    edge = F.struct(
-        player.alias("s"),
-        F.array(rdf.iri(v.o("hasStats"), node), rdf.text(SCHEMA_URL, F.col("player_url"))).alias("terms"),
+        rdf.iri(v.o("inLeague"), F.concat(F.lit(v.r("league_")), F.col("lk"))),
+        rdf.iri(v.o("inSeason"), F.concat(F.lit(v.r("season_")), F.col("lk"), F.lit("_"), F.col("yk"))),
     )
-    own = F.struct(node.alias("s"), F.array(*node_terms).alias("terms"))
-    return (
-        seasons.select(F.explode(F.array(own, edge)).alias("x"))
-        .select(F.col("x.s").alias("s"), F.inline("x.terms"))
-        .where(F.col("o").isNotNull())
+    many = [F.transform("positions", _term(rdf.text, v.o("position")))]
+    for column, prop, dtype in measures:
+        make = rdf.decimal if dtype.endswith("decimal") else rdf.integer
+        many.append(F.transform(column, _term(make, v.o(prop))))
+    node_triples = (
+        nodes.select(node.alias("s"), F.inline(F.concat(fixed, *many)))
         .select(*rdf.TRIPLE_COLUMNS)
     )
+    edges = nodes.select(player_node(v, "player_id").alias("s"), F.inline(F.array(
+        rdf.iri(v.o("hasStats"), node)))).select(*rdf.TRIPLE_COLUMNS)
+    urls = rdf.emit(seasons.select("player_id", "player_url").distinct(), player_node(v, "player_id"),
+                    [rdf.text(SCHEMA_URL, F.col("player_url"))])
+    return node_triples.unionByName(edges).unionByName(urls)
 
 
 def base_graph(spark: SparkSession, players: DataFrame, raw_stats: DataFrame, seasons: DataFrame,
                v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
-    """The base graph: ontology, player, league, season and stat triples, as a set."""
-    parts = [
-        ontology_triples(spark, v),
-        player_triples(players, v),
-        league_triples(raw_stats, v),
-        season_triples(raw_stats, v),
-        stats_triples(seasons, v),
-    ]
-    g = parts[0]
-    for part in parts[1:]:
-        g = g.unionByName(part)
-    return g.distinct()
+    """The base graph: ontology, player, league, season and stat triples, as a set.
+
+    The pieces have disjoint (subject, predicate) spaces (ontology, player,
+    league, season and stat-node subjects; the player edges of the stat piece
+    use predicates the player piece never emits), so each piece is made a set
+    on its own and their union needs no further de-duplication.
+    """
+    return (
+        ontology_triples(spark, v)
+        .unionByName(player_triples(players, v).distinct())
+        .unionByName(league_triples(raw_stats, v).distinct())
+        .unionByName(season_triples(raw_stats, v).distinct())
+        .unionByName(stats_triples(seasons, v))
+    )
 
 
 def enrichment_predicates(v: Vocabulary = DEFAULT_VOCAB) -> list[str]:

@@ -100,7 +100,7 @@ def season_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return triples.stats_triples(_seasons(spark, tables_dir)).distinct()
+    return triples.stats_triples(_seasons(spark, tables_dir))
 
 
 def link_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
