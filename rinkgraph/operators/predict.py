@@ -32,6 +32,8 @@ from rinkgraph.vocab import DEFAULT_VOCAB, Vocabulary
 FEATURES = ("numSeasons", "maxPPG", "avgPPG", "totalGP", "maxGoals", "maxPoints", "ageAtCutoff", "careerLength",
             "playedNHL", "nationalityEnc")
 GROUP = ("pid", "name", "birthDate", "nationality")
+COHORT_COLUMNS = GROUP + ("numSeasons", "maxPPG", "avgPPG", "totalGP", "maxGoals", "maxPoints", "ageAtCutoff",
+                          "careerLength", "playedNHL", "nationalityEnc", "label")
 DEFAULT_CUTOFF = 2013
 
 
@@ -160,8 +162,7 @@ def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons
     table = (
         rows.join(codes, "nationality")
         .where(F.col("ageAtCutoff").between(ages[0], ages[1]))
-        .select(*GROUP, "numSeasons", "maxPPG", "avgPPG", "totalGP", "maxGoals", "maxPoints", "ageAtCutoff",
-                "careerLength", "playedNHL", "nationalityEnc", "label")
+        .select(*COHORT_COLUMNS)
     )
     if check:
         n = table.count()
@@ -220,7 +221,7 @@ def stratified_split(cohort: DataFrame, test_size: float = 0.2, seed: int = 42)
     return (
         h.join(offsets, ["label", "_bucket"])
         .withColumn("split", F.when(rank <= quota, F.lit("test")).otherwise(F.lit("train")))
-        .drop("_h", "_bucket", "_offset")
+        .select(*cohort.columns, "split")
     )
 
 
@@ -388,3 +389,41 @@ FROM people JOIN per_player USING (player_id)
 
 
 CAREER_AGGREGATES_SQL = _career_aggregates_sql()
+
+
+def _career_feature_table_sql(cutoff: int = DEFAULT_CUTOFF) -> str:
+    """Reference SQL (DuckDB, over the raw tables as views) of ``career_feature_table``."""
+    league, year = sqltext.present("LEAGUE"), sqltext.present("LEAGUE_YEAR")
+    lk, yk = sqltext.slug("league"), sqltext.slug("league_year")
+    year_int = "TRY_CAST(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN {t} END AS BIGINT)"
+
+    def leading(c: str) -> str:
+        t = sqltext.strip(f"substr({c}, 1, 4)")
+        return year_int.format(t=t)
+
+    return f"""
+WITH agg AS ({_career_aggregates_sql(cutoff)}),
+years AS (SELECT DISTINCT {sqltext.slug('L')} AS lk, {sqltext.slug('Y')} AS yk, Y AS y
+          FROM (SELECT {league} AS L, {year} AS Y FROM player_stats) WHERE L IS NOT NULL AND Y IS NOT NULL),
+nodes AS (SELECT DISTINCT player_id, {lk} AS lk, {yk} AS yk FROM {sqltext.season_rows()}),
+flags AS (SELECT CAST(player_id AS VARCHAR) AS pid,
+                 max(CASE WHEN substr(y, 1, 4) < '{cutoff}' AND lk = 'NHL' THEN 1 ELSE 0 END) AS nhl,
+                 max(CASE WHEN substr(y, 1, 4) >= '{cutoff}' THEN 1 ELSE 0 END) AS cont
+          FROM nodes JOIN years USING (lk, yk) GROUP BY player_id),
+rows AS (
+  SELECT pid, name, birthDate, coalesce(nationality, 'Unknown') AS nationality, numSeasons, maxPPG,
+         maxPPG / numSeasons AS avgPPG, totalGP, maxGoals, maxPoints,
+         {cutoff} - {leading('birthDate')} AS ageAtCutoff,
+         coalesce({leading('lastSeason')} - {leading('firstSeason')}, 0) AS careerLength,
+         CAST(coalesce(nhl, 0) AS INTEGER) AS playedNHL, CAST(coalesce(cont, 0) AS INTEGER) AS label
+  FROM agg LEFT JOIN flags USING (pid) WHERE numSeasons >= 2),
+codes AS (SELECT nationality, CAST(row_number() OVER (ORDER BY nationality) - 1 AS INTEGER) AS nationalityEnc
+          FROM (SELECT DISTINCT nationality FROM rows))
+SELECT pid, name, birthDate, nationality, numSeasons, maxPPG, avgPPG, totalGP, maxGoals, maxPoints,
+       CAST(ageAtCutoff AS BIGINT) AS ageAtCutoff, CAST(careerLength AS BIGINT) AS careerLength, playedNHL,
+       nationalityEnc, label
+FROM rows JOIN codes USING (nationality) WHERE ageAtCutoff BETWEEN 25 AND 35
+"""
+
+
+CAREER_FEATURE_TABLE_SQL = _career_feature_table_sql()

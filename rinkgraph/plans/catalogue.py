@@ -336,7 +336,7 @@ def career_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def career_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workspace_for(spark, tables_dir).cohort.drop("split")
+    return workspace_for(spark, tables_dir).cohort.select(*predict.COHORT_COLUMNS)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
