@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkgraph.functions import sqltext
-from rinkgraph.operators import linking
+from rinkgraph.operators import linking, triples
 from rinkgraph.operators.patterns import edges, named_players, numbers, subjects_of_type, values, with_text
 from rinkgraph.vocab import DEFAULT_VOCAB, OWL_SAME_AS, RDFS_LABEL, SCHEMA_IMAGE, Vocabulary
 
@@ -273,3 +273,79 @@ SELECT name, CAST(sum(teams_count) AS BIGINT) AS wdTeams, CAST(sum(teams_count *
 FROM per_player JOIN stints USING (player_id) JOIN names USING (player_id)
 GROUP BY name ORDER BY wdTeams DESC, name LIMIT 20
 """
+
+_LINKS = f"""links AS (SELECT player_id, wikidata_uri, wikipedia_en, photo FROM ({linking.ID_MATCH_SQL})
+                    WHERE wikidata_uri IS NOT NULL)"""
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def team_history_sql(name: str = "wayne gretzky") -> str:
+    """Reference SQL of ``team_history`` (rows only; the order is checked separately)."""
+    return f"""
+WITH {_NAMES}, stints AS ({triples.sql_stints()})
+SELECT name, label AS teamLabel, start AS "from", finish AS until
+FROM (SELECT DISTINCT player_id, names.name, i, stints.name AS label, start, finish
+      FROM names JOIN stints USING (player_id) WHERE lower(names.name) = {_quoted(name)} AND stints.name IS NOT NULL)
+"""
+
+
+def team_history_confidence_sql(name: str = "wayne gretzky") -> str:
+    return f"""
+WITH {_NAMES}, {_LINKS}, stints AS ({triples.sql_stints()})
+SELECT name, 'HIGH' AS confidence, label AS teamLabel, start AS "from", finish AS until
+FROM (SELECT DISTINCT player_id, names.name, i, stints.name AS label, start, finish
+      FROM names JOIN links USING (player_id) JOIN stints USING (player_id)
+      WHERE lower(names.name) = {_quoted(name)} AND stints.name IS NOT NULL)
+"""
+
+
+def team_roster_sql(team: str = "edmonton oilers", limit: int = 200) -> str:
+    return f"""
+WITH {_NAMES}, stints AS ({triples.sql_stints()})
+SELECT DISTINCT names.name AS name FROM names JOIN stints USING (player_id) WHERE lower(stints.name) = {_quoted(team)}
+ORDER BY name LIMIT {limit}
+"""
+
+
+def external_links_sql(name: str = "wayne gretzky") -> str:
+    return f"""
+WITH {_NAMES}, {_LINKS}
+SELECT name, wikidata_uri AS wikidata, wikipedia_en AS wiki
+FROM (SELECT DISTINCT player_id, name, wikidata_uri, wikipedia_en
+      FROM names LEFT JOIN links USING (player_id) WHERE lower(name) = {_quoted(name)})
+"""
+
+
+def link_completeness_sql(fragments=("gretzky", "lemieux", "orr")) -> str:
+    hit = " OR ".join(f"contains(lower(name), {_quoted(f.lower())})" for f in fragments)
+    return f"""
+WITH {_NAMES}, {_LINKS}
+SELECT name, wikidata_uri AS wikidata, wikipedia_en AS wiki, photo
+FROM (SELECT DISTINCT player_id, name, wikidata_uri, wikipedia_en, photo FROM names JOIN links USING (player_id)
+      WHERE {hit})
+"""
+
+
+def linked_top_seasons_sql(league: str = "NHL", min_ppg: float = 1.5, limit: int = 20) -> str:
+    return f"""
+WITH {_NODE_PPG}, {_NAMES}, {_LINKS},
+labels AS (SELECT DISTINCT {sqltext.slug('L')} AS lk, {sqltext.slug('Y')} AS yk, L || ' ' || Y AS seasonLabel
+           FROM {_RAW_KEYS} WHERE L IS NOT NULL AND Y IS NOT NULL),
+league AS (SELECT DISTINCT {sqltext.slug('L')} AS lk FROM {_RAW_KEYS} WHERE L = {_quoted(league)})
+SELECT name, wikipedia_en AS wiki, seasonLabel, CAST(ppg AS DOUBLE) AS ppg
+FROM node_ppg JOIN league USING (lk) JOIN labels USING (lk, yk) JOIN names USING (player_id)
+JOIN links USING (player_id)
+WHERE ppg > {min_ppg} AND wikipedia_en IS NOT NULL
+ORDER BY ppg DESC, name, wiki, seasonLabel LIMIT {limit}
+"""
+
+
+TEAM_HISTORY_SQL = team_history_sql()
+TEAM_HISTORY_CONFIDENCE_SQL = team_history_confidence_sql()
+TEAM_ROSTER_SQL = team_roster_sql()
+EXTERNAL_LINKS_SQL = external_links_sql()
+LINK_COMPLETENESS_SQL = link_completeness_sql()
+LINKED_TOP_SEASONS_SQL = linked_top_seasons_sql()

@@ -307,18 +307,21 @@ def _sql_link_triples() -> str:
             f"SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)")
 
 
-def _sql_membership_triples() -> str:
+def sql_stints() -> str:
+    """SQL of the club stints of id-matched players: (player_id, i, name, start, finish), numbered from 0."""
     from rinkgraph.operators.linking import ID_MATCH_SQL
 
     teams = ("from_json(e.teams, '[{\"name\": \"VARCHAR\", \"start\": \"VARCHAR\", \"end\": \"VARCHAR\"}]')")
-    stints = f"""
-    stints AS (
+    return f"""
       SELECT m.player_id, t.i - 1 AS i, t.x.name AS name, t.x.start AS start, t.x."end" AS finish
       FROM (SELECT * FROM ({ID_MATCH_SQL}) WHERE wikidata_uri IS NOT NULL) m
       JOIN entity_cache e USING (wikidata_uri),
       LATERAL (SELECT x, row_number() OVER (ORDER BY x.name NULLS FIRST, x.start NULLS FIRST, x."end" NULLS FIRST) AS i
                FROM (SELECT {{'name': nullif(y.name, ''), 'start': nullif(y.start, ''), 'end': nullif(y."end", '')}} AS x
-                     FROM (SELECT unnest({teams}) AS y))) t)"""
+                     FROM (SELECT unnest({teams}) AS y))) t"""
+
+
+def _sql_membership_triples() -> str:
     node = f"'{_RES}wdteam_' || CAST(player_id AS VARCHAR) || '_' || coalesce({sqltext.slug('name')}, '') || '_' || CAST(i AS VARCHAR)"
     parts = [
         f"SELECT {node}, '{RDF_TYPE}', '{_ONT}Team', NULL, NULL FROM stints",
@@ -328,7 +331,7 @@ def _sql_membership_triples() -> str:
         f"SELECT {node}, '{_ONT}memberUntil', finish, '{_XSD}date', NULL FROM stints WHERE finish IS NOT NULL",
     ]
     body = " UNION ALL ".join(parts)
-    return f"WITH {stints} SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)"
+    return f"WITH stints AS ({sql_stints()}) SELECT DISTINCT * FROM ({body}) AS t(s, p, o, datatype, lang)"
 
 
 LINK_TRIPLES_SQL = _sql_link_triples()
