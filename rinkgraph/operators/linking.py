@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkgraph.functions import sqltext
-from rinkgraph.functions.names import display_name, fold, player_name_key, transliterate
+from rinkgraph.functions.names import display_name, fold, player_name_key
 from rinkgraph.functions.similarity import sorted_token_ratio, token_sort
 from rinkgraph.functions.text import present, standard_date, standard_id, strip_ws, to_integer
 

@@ -125,10 +125,6 @@ class Workspace:
         log.info("result pages: %s", self.page_obs.get)
         return store.load()
 
-    @cached_property
-    def name_keys(self) -> DataFrame:
-        return linking.player_name_keys(self.raw("player_dim"))
-
     @cached_property
     def matches(self) -> DataFrame:
         """Linking result, one row per matched player, with the entity's teams."""

@@ -59,3 +59,11 @@ def test_career_aggregates_count_every_value_combination(spark, tables):
 def test_small_cohort_is_an_error(spark, tables):
     with pytest.raises(CohortTooSmallError):
         C.career_feature_table(spark, tables).collect()
+
+
+def test_missing_input_is_a_clear_error(spark, tmp_path):
+    from rinkgraph.sources.raw import MissingInputError
+    folder = str(tmp_path / "only_stats")
+    spark.createDataFrame(golden.STATS, golden.STAT_COLUMNS).write.parquet(f"{folder}/player_stats.parquet")
+    with pytest.raises(MissingInputError, match="player_dim"):
+        C.build_base_graph(spark, folder)
