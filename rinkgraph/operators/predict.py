@@ -257,9 +257,12 @@ def train_classifier(train: DataFrame, trees: int = 200, depth: int = 8, seed: i
         .withColumn("label_d", F.col("label").cast("double"))
     )
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
+    # Node ids are cached between levels and up to 1 GB of split statistics per executor is gathered per pass,
+    # so a deep forest needs fewer passes over the rows.
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label_d", weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed,
-        featureSubsetStrategy=str(math.isqrt(len(FEATURES))), impurity="gini")
+        featureSubsetStrategy=str(math.isqrt(len(FEATURES))), impurity="gini", cacheNodeIds=True,
+        maxMemoryInMB=1024)
     model = Pipeline(stages=[assembler, forest]).fit(rows)
     path = path or new_run_dir(train.sparkSession, "model")
     model.write().save(path)
