@@ -103,3 +103,32 @@ def test_cache_from_pages_and_refresh(spark, data_dir):
     from rinkgraph.sources.entity_cache import upsert_records
     again = upsert_records(merged, new)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_entity_fields_from_statements(spark, data_dir, folder):
+    from test_pages import py_date, py_id, smallest
+
+    tables = os.path.join(data_dir, folder)
+    triples = statements(tables)
+    items, iri = items_of(triples)
+    by = defaultdict(lambda: defaultdict(list))
+    for s, p, o, d, lang in triples:
+        by[p][s].append((o, d, lang))
+    english = {s: [o for o, d, lang in v if lang == "en"] for s, v in by[LABEL].items()}
+    site = "https://en.encyclopedia.example.org/"
+    pages = {s for s, p, o in iri if p == "http://schema.org/isPartOf" and o == site}
+    about = defaultdict(list)
+    for s, p, o in iri:
+        if p == "http://schema.org/about" and s in pages:
+            about[o].append(s)
+    got = {r["wikidata_uri"]: r for r in catalogue.build_entity_cache_from_triples(spark, tables).collect()}
+    for item, r in got.items():
+        assert r["birthdate"] == smallest(py_date(o) for o, _, _ in by[KB + "prop/direct/P569"].get(item, []))
+        assert r["ep_id"] == smallest(py_id(o) for o, _, _ in by[KB + "prop/direct/P2481"].get(item, []))
+        countries = [o for o, d, lang in by[KB + "prop/direct/P27"].get(item, []) if d is None and lang is None]
+        assert r["nationality"] == smallest(n for c in countries for n in english.get(c, []))
+        titles = [o for w in about.get(item, []) for o, _, _ in by["http://schema.org/name"].get(w, [])]
+        title = smallest(titles)
+        assert r["wikipedia_en"] == (site + "wiki/" + title.replace(" ", "_") if title else None)
+        assert r["photo"] == smallest(o for o, _, _ in by[KB + "prop/direct/P18"].get(item, []))

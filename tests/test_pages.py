@@ -64,3 +64,63 @@ def test_page_health_matches_python(spark, data_dir, folder):
                    sum(f[0] > 1 for f in o.values())) for q, o in stats.items())
     got = sorted(tuple(r) for r in catalogue.page_health(spark, tables).collect())
     assert got == want
+
+
+WIKI = "https://en.encyclopedia.example.org/wiki/"
+
+
+def py_date(raw):
+    if raw is None:
+        return None
+    t = raw.lstrip("+")[:10]
+    return t if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t) else None
+
+
+def py_id(raw):
+    if raw is None:
+        return None
+    t = raw.strip()
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        t = str(int(float(t))) if not re.fullmatch(r"[+-]?[0-9]+", t) else str(int(t))
+    return t or None
+
+
+def smallest(values):
+    values = [v for v in values if v]
+    return min(values) if values else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_entity_cache_from_pages_matches_python(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    rows, _ = expected(os.path.join(tables, "kb_pages.parquet"))
+    solutions = {}
+    for q, off, i, var, value in rows:
+        solutions.setdefault((q, off, i), {})[var] = value
+    per = {}
+    for (q, _, _), sol in solutions.items():
+        per.setdefault(q, []).append(sol)
+    items = {}
+    for sol in per.get("base", []):
+        if sol.get("item") is not None and sol.get("label"):
+            items.setdefault(sol["item"], []).append(sol)
+    got = {r["wikidata_uri"]: r for r in catalogue.build_entity_cache_from_pages(spark, tables).collect()}
+    assert set(got) == set(items)
+
+    def values(q, var, item):
+        return [s.get(var) for s in per.get(q, []) if s.get("item") == item]
+
+    for item, sols in items.items():
+        r = got[item]
+        assert r["label"] == min(s["label"] for s in sols)
+        assert r["birthdate"] == smallest(py_date(s.get("birthDate") or None) for s in sols)
+        assert r["ep_id"] == smallest(py_id(s.get("epid")) for s in sols)
+        assert r["nationality"] == smallest(values("nationality", "nationalityLabel", item))
+        wp = smallest(values("media", "wpName", item))
+        assert r["wikipedia_en"] == (WIKI + wp.replace(" ", "_") if wp else None)
+        assert r["photo"] == smallest(values("media", "photo", item))
+        assert r["alt_labels"] == sorted({a for a in values("aliases", "altLabel", item) if a})
+        teams = {tuple((x[:10] if x else None) if k else (x or None) for k, x in enumerate(
+            (s.get("teamLabel"), s.get("teamStart"), s.get("teamEnd")))) for s in per.get("teams", [])
+            if s.get("item") == item}
+        assert [tuple(t) for t in r["teams"]] == sorted(teams, key=lambda t: tuple((x is not None, x or "") for x in t))
