@@ -123,6 +123,11 @@ def expand_nationalities(raw_players: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- id pass
 
+def stint_count(teams: str) -> F.Column:
+    """Number of club stints of an entity; a missing list counts 0 (whatever the session's size-of-NULL rule)."""
+    return F.when(F.col(teams).isNull(), F.lit(0)).otherwise(F.size(teams)).cast("int")
+
+
 def entities_with_ids(entities: DataFrame) -> DataFrame:
     return entities.withColumn("ep_id_norm", standard_id("ep_id"))
 
@@ -148,7 +153,7 @@ def id_matches(players: DataFrame, entities: DataFrame) -> DataFrame:
         F.col("e.photo").alias("photo"),
         F.lit("HIGH").alias("confidence"),
         F.lit(100.0).alias("name_score"),
-        F.coalesce(F.size("e.teams"), F.lit(0)).cast("int").alias("teams_count"),
+        stint_count("e.teams").alias("teams_count"),
         F.col("e.teams").alias("teams"),
     )
 
@@ -280,7 +285,7 @@ def name_matches(graded: DataFrame, entities: DataFrame) -> DataFrame:
     e = entities.select("wikidata_uri", F.col("label").alias("matched_label"), "wikipedia_en", "photo", "teams")
     return graded.join(e, "wikidata_uri").select(
         "player_id", "wikidata_uri", "matched_label", "wikipedia_en", "photo", "confidence", "name_score",
-        F.coalesce(F.size("teams"), F.lit(0)).cast("int").alias("teams_count"), "teams")
+        stint_count("teams").alias("teams_count"), "teams")
 
 
 def link_entities(players: DataFrame, raw_players: DataFrame, entities: DataFrame, fuzzy: bool = False,
