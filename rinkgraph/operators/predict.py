@@ -230,9 +230,8 @@ def stratified_split(cohort: DataFrame, test_size: float = 0.2, seed: int = 42)
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights n / (2 * n_class) per label."""
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_class"))
-    total = counts.agg(F.sum("n_class").alias("n"))
-    return counts.crossJoin(total).select(
-        "label", (F.col("n") / (F.lit(2.0) * F.col("n_class"))).alias("weight"))
+    total = F.sum("n_class").over(Window.partitionBy(F.lit(1)))
+    return counts.select("label", (total / (F.lit(2.0) * F.col("n_class"))).alias("weight"))
 
 
 def _feature_frame(df: DataFrame) -> DataFrame:
@@ -293,12 +292,14 @@ def feature_importance(model: PipelineModel, spark) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Counts per (label, predicted), empty cells included as 0."""
-    spark = scored.sparkSession
-    cells = spark.range(2).select(F.col("id").cast("int").alias("label")).crossJoin(
-        spark.range(2).select(F.col("id").cast("int").alias("predicted")))
-    counts = scored.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("count"))
-    return cells.join(counts, ["label", "predicted"], "left").select(
-        "label", "predicted", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    counts = scored.agg(*[
+        F.count_if((F.col("label") == a) & (F.col("predicted") == b)).alias(f"c{a}{b}") for a in (0, 1) for b in (0, 1)
+    ])
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("label"), F.lit(b).alias("predicted"), F.col(f"c{a}{b}").alias("count"))
+        for a in (0, 1) for b in (0, 1)
+    ])
+    return counts.select(F.inline(cells))
 
 
 def _ratio(a: F.Column, b: F.Column) -> F.Column:
