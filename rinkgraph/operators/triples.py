@@ -356,3 +356,25 @@ SELECT (SELECT count(*) FROM ({graph})) AS triples,
 
 
 BUILD_BASE_GRAPH_SQL = _sql_base_graph_counts()
+
+
+def _sql_merged_graph() -> str:
+    ontology = " UNION ALL ".join(
+        f"SELECT '{_ONT}{c}' AS s, '{RDF_TYPE}' AS p, '{OWL_CLASS}' AS o, NULL AS datatype, NULL AS lang UNION ALL "
+        f"SELECT '{_ONT}{c}', '{RDFS_LABEL}', '{c}', '{_XSD}string', NULL" for c in CLASSES)
+    pieces = (ontology, PLAYER_TRIPLES_SQL, LEAGUE_TRIPLES_SQL, SEASON_TRIPLES_SQL, STATS_TRIPLES_SQL,
+              LINK_TRIPLES_SQL, MEMBERSHIP_TRIPLES_SQL)
+    return " UNION ".join(f"(SELECT s, p, o, datatype, lang FROM ({q}))" for q in pieces)
+
+
+MERGED_GRAPH_SQL = _sql_merged_graph()
+
+GRAPH_SUMMARY_SQL = f"""
+WITH g AS ({MERGED_GRAPH_SQL}),
+typed AS (SELECT DISTINCT s FROM g WHERE p = '{RDF_TYPE}')
+SELECT p, count(*) AS triples, count(DISTINCT s) AS subjects, count(DISTINCT (o, datatype, lang)) AS objects,
+       count(DISTINCT CASE WHEN s IN (SELECT s FROM typed) THEN s END) AS typed_subjects
+FROM g GROUP BY p
+"""
+
+EXPORT_GRAPH_TURTLE_SQL = f"SELECT count(*) AS triples_written FROM ({MERGED_GRAPH_SQL})"
