@@ -138,3 +138,32 @@ def entity_records_from_pages(bindings: DataFrame, kb: KnowledgeBaseVocabulary =
         )
         .select(*ENTITY_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, over kb_pages as a view) of the page decoding.
+_READABLE_SQL = r"""
+WITH f AS (SELECT *, regexp_replace(body, '[\x00-\x08\x0B\x0C\x0E-\x1F]', ' ', 'g') AS clean FROM kb_pages),
+r AS (SELECT *, CASE WHEN http_status = 200 AND json_valid(clean)
+                     THEN coalesce(json_type(clean, '$.results.bindings') = 'ARRAY', false) ELSE false END AS readable
+      FROM f)"""
+
+PARSE_RESULT_PAGES_SQL = _READABLE_SQL + r""",
+latest AS (SELECT query_name, page_offset, arg_max(clean, (fetched_at, page_id)) AS body FROM r WHERE readable
+           GROUP BY query_name, page_offset),
+b AS (SELECT query_name, page_offset, body, unnest(range(CAST(json_array_length(body, '$.results.bindings') AS BIGINT))) AS i
+      FROM latest),
+e AS (SELECT query_name, page_offset, i, json_extract(body, '$.results.bindings[' || i || ']') AS elem FROM b),
+k AS (SELECT query_name, page_offset, i, elem, unnest(json_keys(elem)) AS variable FROM e)
+SELECT query_name, page_offset, CAST(i AS INTEGER) AS binding_index, variable,
+       json_extract_string(elem, '$."' || variable || '".value') AS value
+FROM k WHERE json_type(elem, '$."' || variable || '"') <> 'NULL'
+"""
+
+PAGE_HEALTH_SQL = _READABLE_SQL + """,
+o AS (SELECT query_name, page_offset, count(*) AS fetches, count(*) FILTER (WHERE readable) AS readable
+      FROM r GROUP BY query_name, page_offset)
+SELECT query_name, CAST(sum(fetches) AS BIGINT) AS fetches, CAST(sum(readable) AS BIGINT) AS readable,
+       CAST(sum(fetches) - sum(readable) AS BIGINT) AS unreadable, count(*) AS offsets,
+       count(*) FILTER (WHERE readable = 0) AS lost_offsets, count(*) FILTER (WHERE fetches > 1) AS retried_offsets
+FROM o GROUP BY query_name
+"""
