@@ -116,3 +116,18 @@ def refresh(store: EntityCacheStore, old: DataFrame, new: DataFrame) -> DataFram
     """Upsert ``new`` into ``old`` and commit the result as the store's current snapshot."""
     store.save(upsert_records(old, new))
     return store.load()
+
+
+def _sql_list(column: str, element: str) -> str:
+    return f"CASE WHEN json_valid({column}) THEN from_json({column}, '[{element}]') END"
+
+
+# Reference SQL (DuckDB, over entity_cache as a view) of the typed reader.
+READ_ENTITY_CACHE_SQL = f"""
+SELECT {", ".join(f"nullif({c}, '') AS {c}" for c in TEXT_COLUMNS)},
+       {_sql_list("alt_labels", '"VARCHAR"')} AS alt_labels,
+       list_transform({_sql_list("teams", '{"name": "VARCHAR", "start": "VARCHAR", "end": "VARCHAR"}')},
+                      lambda t: {{'name': nullif(t.name, ''), 'start': nullif(t.start, ''),
+                                  'end': nullif(t."end", '')}}) AS teams
+FROM entity_cache
+"""

@@ -167,3 +167,10 @@ SELECT query_name, CAST(sum(fetches) AS BIGINT) AS fetches, CAST(sum(readable) A
        count(*) FILTER (WHERE readable = 0) AS lost_offsets, count(*) FILTER (WHERE fetches > 1) AS retried_offsets
 FROM o GROUP BY query_name
 """
+
+STREAM_PAGE_INGEST_SQL = _READABLE_SQL + """
+SELECT query_name, page_offset, arg_max(page_id, (fetched_at, page_id)) AS page_id,
+       max(fetched_at) AT TIME ZONE 'UTC' AS fetched_at,
+       CAST(arg_max(json_array_length(clean, '$.results.bindings'), (fetched_at, page_id)) AS BIGINT) AS bindings
+FROM r WHERE readable GROUP BY query_name, page_offset
+"""
