@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkgraph.functions import sqltext
 from rinkgraph.functions.names import fold
 from rinkgraph.functions.text import empty_to_null, standard_date, standard_id
 from rinkgraph.sources.entity_cache import ENTITY_COLUMNS, TEAMS
@@ -210,3 +211,44 @@ photo AS (SELECT s AS item, min(o) AS photo FROM kb_triples JOIN items ON item =
           WHERE p = 'http://kb.example.org/prop/direct/P18' GROUP BY s)
 SELECT item, wikipedia_en, photo FROM wiki FULL JOIN photo USING (item)
 """
+
+EXTRACT_MEMBERSHIPS_SQL = f"""
+WITH {_ITEMS},
+iri AS (SELECT DISTINCT s, p, o FROM kb_triples WHERE datatype IS NULL AND lang IS NULL),
+clubs AS (SELECT DISTINCT s AS item, o AS club FROM iri JOIN items ON item = s
+          WHERE p = 'http://kb.example.org/prop/direct/P54'),
+labels AS (SELECT DISTINCT s AS club, o AS name FROM kb_triples WHERE p = {_LABEL} AND lang = 'en'),
+statements AS (SELECT DISTINCT a.s AS item, a.o AS st, b.o AS club FROM iri a JOIN iri b ON b.s = a.o
+               WHERE a.p = 'http://kb.example.org/prop/P54' AND b.p = 'http://kb.example.org/prop/statement/P54'),
+starts AS (SELECT s AS st, substr(o, 1, 10) AS start FROM kb_triples
+           WHERE p = 'http://kb.example.org/prop/qualifier/P580'),
+ends AS (SELECT s AS st, substr(o, 1, 10) AS finish FROM kb_triples
+         WHERE p = 'http://kb.example.org/prop/qualifier/P582'),
+dated AS (SELECT item, club, start, finish FROM statements LEFT JOIN starts USING (st) LEFT JOIN ends USING (st)),
+records AS (SELECT DISTINCT clubs.item, labels.name, dated.start, dated.finish
+            FROM clubs LEFT JOIN dated ON dated.item = clubs.item AND dated.club = clubs.club
+            JOIN labels ON labels.club = clubs.club)
+SELECT item, list({{'name': name, 'start': start, 'end': finish}}
+                  ORDER BY name NULLS FIRST, start NULLS FIRST, finish NULLS FIRST) AS teams
+FROM records GROUP BY item
+"""
+
+BUILD_ENTITY_CACHE_FROM_TRIPLES_SQL = f"""
+WITH e AS ({EXTRACT_ENTITIES_SQL}),
+n AS ({EXTRACT_NATIONALITY_SQL}),
+m AS ({EXTRACT_MEDIA_SQL}),
+a AS ({EXTRACT_ALIASES_SQL}),
+t AS (SELECT item, list(DISTINCT {{'name': nullif(x.name, ''), 'start': nullif(x.start, ''), 'end': nullif(x."end", '')}})
+             AS raw_teams
+      FROM (SELECT item, unnest(teams) AS x FROM ({EXTRACT_MEMBERSHIPS_SQL})) GROUP BY item),
+ts AS (SELECT item, list(y ORDER BY y.name NULLS FIRST, y.start NULLS FIRST, y."end" NULLS FIRST) AS teams
+       FROM (SELECT item, unnest(raw_teams) AS y FROM t) GROUP BY item),
+base AS (SELECT item, min(nullif(label, '')) AS label, min({sqltext.standard_date('birth_date')}) AS birthdate,
+                min({sqltext.standard_id('ep_id')}) AS ep_id
+         FROM e GROUP BY item)
+SELECT base.item AS wikidata_uri, label, nullif({sqltext.fold('label')}, '') AS label_norm, birthdate, ep_id,
+       nullif(n.nationality, '') AS nationality, nullif(m.photo, '') AS photo,
+       nullif(m.wikipedia_en, '') AS wikipedia_en, coalesce(a.aliases, []) AS alt_labels,
+       coalesce(ts.teams, []) AS teams
+FROM base LEFT JOIN n USING (item) LEFT JOIN m USING (item) LEFT JOIN a USING (item) LEFT JOIN ts USING (item)
+"""
