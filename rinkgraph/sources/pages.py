@@ -174,3 +174,57 @@ SELECT query_name, page_offset, arg_max(page_id, (fetched_at, page_id)) AS page_
        CAST(arg_max(json_array_length(clean, '$.results.bindings'), (fetched_at, page_id)) AS BIGINT) AS bindings
 FROM r WHERE readable GROUP BY query_name, page_offset
 """
+
+
+def _sql_cache_from_pages() -> str:
+    from rinkgraph.functions import sqltext
+
+    def sol(q: str, variables: tuple[str, ...]) -> str:
+        cols = ", ".join(f"max(CASE WHEN variable = '{v}' THEN value END) AS \"{v}\"" for v in variables)
+        return (f"(SELECT {cols} FROM bindings WHERE query_name = '{q}' "
+                f"GROUP BY query_name, page_offset, binding_index)")
+
+    site = DEFAULT_KB.site + "wiki/"
+    birth = sqltext.standard_date("nullif(\"birthDate\", '')")
+    return f"""
+WITH bindings AS ({PARSE_RESULT_PAGES_SQL}),
+base AS (SELECT item, min(label) AS label, min({birth}) AS birthdate,
+                min({sqltext.standard_id('epid')}) AS ep_id
+         FROM {sol('base', ('item', 'label', 'birthDate', 'epid'))} WHERE item IS NOT NULL AND label <> ''
+         GROUP BY item),
+nat AS (SELECT item, min(nullif("nationalityLabel", '')) AS nationality
+        FROM {sol('nationality', ('item', 'nationalityLabel'))} GROUP BY item),
+media AS (SELECT item, min(nullif("wpName", '')) AS wp_name, min(nullif(photo, '')) AS photo
+          FROM {sol('media', ('item', 'wpName', 'photo'))} GROUP BY item),
+al AS (SELECT item, list(DISTINCT "altLabel" ORDER BY "altLabel") AS alt_labels
+       FROM {sol('aliases', ('item', 'altLabel'))} WHERE "altLabel" <> '' GROUP BY item),
+tm AS (SELECT item, list(t ORDER BY t.name NULLS FIRST, t.start NULLS FIRST, t."end" NULLS FIRST) AS teams
+       FROM (SELECT DISTINCT item, {{'name': nullif("teamLabel", ''), 'start': nullif(substr("teamStart", 1, 10), ''),
+                                    'end': nullif(substr("teamEnd", 1, 10), '')}} AS t
+             FROM {sol('teams', ('item', 'teamLabel', 'teamStart', 'teamEnd'))})
+       GROUP BY item)
+SELECT base.item AS wikidata_uri, label, nullif({sqltext.fold('label')}, '') AS label_norm, birthdate, ep_id,
+       nationality, photo, CASE WHEN wp_name IS NOT NULL THEN '{site}' || replace(wp_name, ' ', '_') END AS wikipedia_en,
+       coalesce(alt_labels, []) AS alt_labels, coalesce(teams, []) AS teams
+FROM base LEFT JOIN nat USING (item) LEFT JOIN media USING (item) LEFT JOIN al USING (item) LEFT JOIN tm USING (item)
+"""
+
+
+BUILD_ENTITY_CACHE_FROM_PAGES_SQL = _sql_cache_from_pages()
+
+
+def _sql_refresh() -> str:
+    from rinkgraph.functions import sqltext
+    from rinkgraph.sources.entity_cache import ENTITY_COLUMNS, READ_ENTITY_CACHE_SQL
+
+    kept = ", ".join(f"nullif({sqltext.fold('label')}, '') AS label_norm" if c == "label_norm" else c
+                     for c in ENTITY_COLUMNS)
+    return f"""
+WITH new AS ({BUILD_ENTITY_CACHE_FROM_PAGES_SQL}), old AS ({READ_ENTITY_CACHE_SQL})
+SELECT * FROM new
+UNION ALL
+SELECT {kept} FROM old WHERE wikidata_uri NOT IN (SELECT wikidata_uri FROM new)
+"""
+
+
+REFRESH_ENTITY_CACHE_SQL = _sql_refresh()
