@@ -267,6 +267,10 @@ def approx_distinct_players_by_league(spark: SparkSession, tables_dir: str) -> D
     return profiles.approx_distinct_players_by_league(_seasons(spark, tables_dir))
 
 
+def season_coverage_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.season_coverage_by_league(_seasons(spark, tables_dir))
+
+
 def ppg_quantiles_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.ppg_quantiles_by_league(_seasons(spark, tables_dir))
 
