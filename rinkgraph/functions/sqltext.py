@@ -86,7 +86,7 @@ def season_rows(table: str = "player_stats") -> str:
 
 
 # White space as a regular-expression class, for suffix patterns.
-_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS) + "]"
+WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS) + "]"
 _LETTERS = (("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"), ("Đ", "D"), ("ß", "ss"), ("ẞ", "SS"),
             ("æ", "ae"), ("Æ", "AE"))
 
@@ -102,5 +102,5 @@ def fold(x: str) -> str:
 def name_key(first: str, last: str) -> str:
     """Match key of a player record: position suffix dropped from each part, joined, folded."""
     parts = [f"regexp_replace({strip(f'coalesce({present(c)}, {chr(39)}nan{chr(39)})')}, "
-             f"'{_WS_CLASS}*\\([A-Z/]+\\){_WS_CLASS}*$', '')" for c in (first, last)]
+             f"'{WS_CLASS}*\\([A-Z/]+\\){WS_CLASS}*$', '')" for c in (first, last)]
     return fold(f"{parts[0]} || ' ' || {parts[1]}")

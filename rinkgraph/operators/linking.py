@@ -426,3 +426,66 @@ SELECT player_id, nationality, {_sql_nationality_tokens('nationality')} AS token
   SELECT DISTINCT {sqltext.to_integer('PLAYER_ID')} AS player_id, NATIONALITY AS nationality FROM player_dim)
 WHERE player_id IS NOT NULL
 """
+
+
+def _sql_token_sort(x: str) -> str:
+    ws = sqltext.WS_CLASS
+    parts = f"list_filter(regexp_split_to_array({sqltext.strip(x)}, '{ws}+'), lambda t: t <> '')"
+    return f"array_to_string(list_sort({parts}), ' ')"
+
+
+def _sql_lcs(a: str, b: str) -> str:
+    """Longest common subsequence length, one dynamic-programming row per character of ``a``."""
+    return f"""list_reduce(string_split({a}, ''),
+       lambda prev, ch: list_transform(range(1, length({b}) + 2), lambda k:
+           CASE WHEN k = 1 THEN 0 ELSE list_max(list_transform(range(2, k + 1), lambda j:
+               greatest(prev[j], prev[j - 1] + CASE WHEN substr({b}, j - 1, 1) = ch THEN 1 ELSE 0 END))) END),
+       list_transform(range(0, length({b}) + 1), lambda x: 0))[length({b}) + 1]"""
+
+
+def best_name_match_sql(threshold: float = DEFAULT_THRESHOLD) -> str:
+    return f"""
+WITH c AS ({BLOCK_CANDIDATES_SQL}),
+s AS (SELECT player_id, wikidata_uri, {_sql_token_sort('player_name')} AS a, {_sql_token_sort('candidate')} AS b FROM c),
+scored AS (SELECT player_id, wikidata_uri,
+                  CASE WHEN length(a) + length(b) > 0
+                       THEN 200.0 * coalesce({_sql_lcs('a', 'b')}, 0) / (length(a) + length(b)) ELSE 0.0 END AS score
+           FROM s)
+SELECT player_id, arg_min(wikidata_uri, (-score, wikidata_uri)) AS wikidata_uri, max(score) AS name_score
+FROM scored WHERE score >= {threshold} GROUP BY player_id
+"""
+
+
+BEST_NAME_MATCH_SQL = best_name_match_sql()
+
+COUNTRY_AGREEMENT_SQL = f"""
+WITH best AS ({BEST_NAME_MATCH_SQL}),
+tok AS (SELECT player_id, flatten(list(tokens)) AS t FROM ({EXPAND_NATIONALITIES_SQL}) GROUP BY player_id),
+w AS (SELECT wikidata_uri, {sqltext.fold("nullif(nationality, '')")} AS w FROM entity_cache)
+SELECT best.player_id, best.wikidata_uri,
+       coalesce(w.w IS NOT NULL AND len(list_filter(t, lambda x: contains(w.w, x) OR contains(x, w.w))) > 0, false)
+         AS agrees
+FROM best LEFT JOIN w USING (wikidata_uri) LEFT JOIN tok USING (player_id)
+"""
+
+GRADE_MATCHES_SQL = f"""
+WITH best AS ({BEST_NAME_MATCH_SQL}), agree AS ({COUNTRY_AGREEMENT_SQL}),
+pts AS (SELECT best.player_id, best.wikidata_uri, name_score, agrees,
+               CAST(40 + CASE WHEN name_score >= 95 THEN 40 WHEN name_score >= 80 THEN 25
+                              WHEN name_score >= 65 THEN 10 ELSE 0 END
+                       + CASE WHEN agrees THEN 20 ELSE 0 END AS INTEGER) AS points
+        FROM best JOIN agree USING (player_id))
+SELECT player_id, wikidata_uri, name_score, agrees, points,
+       CASE WHEN points >= 140 THEN 'HIGH' WHEN points >= 80 THEN 'MEDIUM' WHEN points >= 55 THEN 'LOW' END
+         AS confidence
+FROM pts WHERE points >= 55
+"""
+
+LINK_ENTITIES_FUZZY_SQL = f"""
+SELECT *, 'id' AS pass FROM ({LINK_BY_ID_SQL})
+UNION ALL
+SELECT g.player_id, g.wikidata_uri, nullif(e.label, '') AS matched_label, nullif(e.wikipedia_en, '') AS wikipedia_en,
+       nullif(e.photo, '') AS photo, g.confidence, g.name_score,
+       CAST(coalesce(json_array_length(e.teams), 0) AS INTEGER) AS teams_count, 'name' AS pass
+FROM ({GRADE_MATCHES_SQL}) g JOIN entity_cache e USING (wikidata_uri)
+"""
