@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.llm.common import read, stage, text_or_empty
+from rinkgraph.llm.marks import BUCKETS, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
 from rinkgraph.llm.words import column_bytes, word_spans, words
 
@@ -25,43 +26,73 @@ SIMILARITY = Fraction(4, 5)
 SKETCH_BITS = 24
 
 
+def _digest(words_: np.ndarray) -> bytes:
+    return hashlib.blake2b(words_.tobytes(), digest_size=16).digest()
+
+
+def _bucket(digest: bytes) -> int:
+    return int.from_bytes(digest[:4], "little") % BUCKETS
+
+
+def _word_sets(batch: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The word sets of a batch's lines, one after the other in the global order.
+
+    Returns the words, how common each is, and for each line its first word,
+    its size, its row and its number in the row.
+    """
+    data, bounds = column_bytes(batch.column("text"))
+    starts, _, hashes = word_spans(data, bounds)
+    feeds = np.flatnonzero(data == 10)
+    row = np.searchsorted(bounds, starts, "right") - 1
+    line = np.searchsorted(feeds, starts) + row  # a row's end ends its last line
+    common = codes[bucket(hashes, codes)]
+    order = np.lexsort((hashes, common, line))
+    hashes, line = hashes[order], line[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])][:len(line)]
+    hashes, line, row, common = hashes[new], line[new], row[order][new], common[order][new]
+    first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][:len(line)])
+    number = line[first] - row[first] - np.searchsorted(feeds, bounds)[row[first]]
+    return hashes, common, first, np.diff(np.r_[first, len(line)]), row[first], number
+
+
 def _lines(sketch, least: Fraction) -> object:
-    """The lines that may have a match: place, digest and words of the set, and its first words in the global order.
+    """The lines that may have a match: place, size and digest of the set, and its first words in the global order.
 
-    A word that occurs once in the corpus leads to no other line.  A line whose
-    first words are all of that kind has no match and is left out here.
+    A word that occurs once in the corpus leads to no other line and is left
+    out; a line whose first words are all of that kind has no match.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = sketch.value
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                data, bounds = column_bytes(batch.column("text"))
-                starts, _, hashes = word_spans(data, bounds)
-                feeds = np.flatnonzero(data == 10)
-                row = np.searchsorted(bounds, starts, "right") - 1
-                line = np.searchsorted(feeds, starts) + row  # rows that don't end in a line feed end a line all the same
-                common = codes[bucket(hashes, codes)]
-                order = np.lexsort((hashes, common, line))
-                hashes, line, row, common = hashes[order], line[order], row[order], common[order]
-                new = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])][:len(line)]
-                hashes, line, row, common = hashes[new], line[new], row[new], common[new]
-                first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][:len(line)])
-                size = np.diff(np.r_[first, len(line)])
-                front = size - -(-size * least.numerator // least.denominator) + 1
-                shared = common[first + front - 1] > 1  # the most common of the first words
-                number = line[first] - row[first] - np.searchsorted(feeds, bounds)[row[first]]
-                kept = np.flatnonzero(shared)
+                hashes, common, first, size, row, number = _word_sets(batch, sketch.value)
+                last = first + size - -(-size * least.numerator // least.denominator) + 1
                 once = np.r_[0, np.cumsum(common <= 1)]
-                singles = once[first + front] - once[first]
-                sets = [hashes[a:a + n] for a, n in zip(first[kept].tolist(), size[kept].tolist(), strict=True)]
+                begin = first + once[last] - once[first]  # single words come first in the order
+                kept = np.flatnonzero(begin < last)
+                digests = [_digest(hashes[a:a + n]) for a, n in zip(first[kept].tolist(), size[kept].tolist(), strict=True)]
+                rows = pa.array(row[kept])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row[first][kept])), batch.column("text_hash").take(pa.array(row[first][kept])),
-                    pa.array(number[kept].astype(np.int32)),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array(singles[kept].astype(np.int32)),
-                ], ["doc_id", "text_hash", "line", "digest", "words", "single"])
+                    batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(number[kept].astype(np.int32)),
+                    pa.array(digests, pa.binary()), pa.array([_bucket(d) for d in digests], pa.int32()),
+                    pa.array(size[kept].astype(np.int32)), pa.array((begin - first)[kept].astype(np.int32)),
+                    pa.array([hashes[a:b].view(np.int64) for a, b in zip(begin[kept].tolist(), last[kept].tolist(), strict=True)], pa.list_(pa.int64())),
+                ], ["doc_id", "text_hash", "line", "digest", "bucket", "n", "single", "front"])
+    return run
+
+
+def _asked_sets(sketch, asked) -> object:
+    """The whole word sets of lines whose digest falls in an asked bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            found: dict[bytes, np.ndarray] = {}
+            for at in range(0, whole.num_rows, 500):
+                hashes, _, first, size, _, _ = _word_sets(whole.slice(at, 500), sketch.value)
+                for a, n in zip(first.tolist(), size.tolist(), strict=True):
+                    digest = _digest(hashes[a:a + n])
+                    if asked.value[_bucket(digest)]:
+                        found[digest] = hashes[a:a + n].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([*found], pa.binary()), pa.array([*found.values()], pa.list_(pa.int64()))], ["digest", "words"])
     return run
 
 
@@ -71,34 +102,33 @@ def repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFr
     ``docs`` has doc_id, text and text_hash.
     """
     p, q = similarity.numerator, similarity.denominator
-    sketch = docs.sparkSession.sparkContext.broadcast(frequency_sketch(docs, lambda column: words(column)[0], SKETCH_BITS))
+    sc = docs.sparkSession.sparkContext
+    sketch = sc.broadcast(frequency_sketch(docs, lambda column: words(column)[0], SKETCH_BITS))
     lines = stage(docs.select("doc_id", "text_hash", "text").mapInArrow(
-        _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, words array<long>, single int"), "lines")
+        _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, bucket int, n int, single int, front array<long>"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
-    firsts = stage(lines.groupBy("digest").agg(F.min(place).alias("first")), "first-lines")
-    # One row for each distinct set of words, from the line where it comes first.
-    own = lines.withColumn("place", place).withColumnRenamed("digest", "of")
-    sets = stage(own.join(firsts, (F.col("of") == F.col("digest")) & (F.col("place") == F.col("first")))
-                 .select("digest", "first", "words", "single", F.size("words").alias("n")), "line-sets")
+    # One row for each distinct set of words, with the place where it comes first.
+    sets = stage(lines.groupBy("digest", "bucket", "n", "single").agg(F.min(place).alias("first"), F.min("front").alias("front")), "line-sets")
 
     def allowed(overlap: Column, a: Column, b: Column) -> Column:
         """Whether an overlap bound still allows the similarity."""
         return (p + q) * overlap >= p * (a + b)
 
-    front = F.slice("words", 1, F.col("n") - F.ceil(F.col("n") * p / F.lit(q)).cast("int") + 1)
-    postings = stage(sets.select("digest", "first", "n", "single", F.posexplode(front).alias("at", "word")).where(
-        F.col("at") >= F.col("single")).select("word", "digest", "first", "n", (F.col("n") - F.col("at")).alias("left")), "line-words")
+    postings = sets.select("digest", "first", "n", "single", F.posexplode("front").alias("at", "word")).select(
+        "word", "digest", "first", "n", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
     shared = stage(postings.groupBy("word").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("word"), "shared-words")
     lists = stage(postings.join(shared, "word"), "word-lists")
     other = lists.select("word", *(F.col(c).alias(f"other_{c}") for c in ("digest", "first", "n", "left")))
-    pairs = lists.join(other, "word").where((F.col("other_first") < F.col("first")) & allowed(
-        F.least("left", "other_left"), F.col("n"), F.col("other_n"))).select("digest", "other_digest").distinct()
-    pairs = stage(pairs, "line-pairs")
-    full = sets.select("digest", "words", "n")
-    compared = pairs.join(full, "digest").join(full.select(*(F.col(c).alias(f"other_{c}") for c in full.columns)), "other_digest")
-    late = stage(compared.where(allowed(F.size(F.array_intersect("words", "other_words")), F.col("n"), F.col("other_n")))
+    pairs = stage(lists.join(other, "word").where((F.col("other_first") < F.col("first")) & allowed(
+        F.least("left", "other_left"), F.col("n"), F.col("other_n"))).select("digest", "other_digest").distinct(), "line-pairs")
+    asked = stage(pairs.select("digest").union(pairs.select("other_digest")).distinct(), "asked-lines")
+    taken = sc.broadcast(taken_buckets(asked.join(sets, "digest").select("bucket")))
+    full = stage(docs.select("text").mapInArrow(_asked_sets(sketch, taken), "digest binary, words array<long>")
+                 .join(asked, "digest").dropDuplicates(["digest"]), "asked-words")
+    compared = pairs.join(full, "digest").join(full.select(F.col("digest").alias("other_digest"), F.col("words").alias("other_words")), "other_digest")
+    late = stage(compared.where(allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words")))
                  .select("digest").distinct().withColumn("late", F.lit(True)), "late-lines")
-    marked = stage(firsts.join(late, "digest", "left"), "marked-lines")
+    marked = stage(sets.select("digest", "first").join(late, "digest", "left"), "marked-lines")
     return lines.select("digest", place.alias("place")).join(marked, "digest").where(
         F.col("late") | (F.col("place") != F.col("first"))).select("place.doc_id", "place.text_hash", "place.line")
 
