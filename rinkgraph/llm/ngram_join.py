@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rinkgraph.llm.common import read, stage
 from rinkgraph.llm.components import components
+from rinkgraph.llm.marks import key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
 from rinkgraph.llm.words import shingles
 
@@ -57,29 +58,29 @@ def _prefixes(size: int, least: Fraction, order) -> object:
     return run
 
 
-def _segments(size: int, order) -> object:
-    """Per asked document and fragment of the global order: its n-grams in that fragment."""
+def _segments(size: int, order, asked) -> object:
+    """Per document in an asked bucket and fragment of the global order: its n-grams in that fragment."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = order.value
         cuts = np.arange(1, FRAGMENTS) * (len(rank) // FRAGMENTS)
         for whole in batches:
+            whole = whole.filter(pa.array(asked.value[whole.column("bucket").to_numpy()]))
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 hashes, bounds = shingles(batch.column("text"), size)
-                nodes, fragments, grams = [], [], []
-                for node, digest, a, b in zip(batch.column("node").to_pylist(), batch.column("digest").to_pylist(),
-                                              bounds[:-1], bounds[1:], strict=True):
+                documents, digests, fragments, grams = [], [], [], []
+                for document, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(hashes[a:b])
-                    if hashlib.blake2b(own.tobytes(), digest_size=16).digest() != digest:
-                        continue  # another text under a repeated id
+                    digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                     place = np.searchsorted(cuts, rank[bucket(own, rank)], "right")
                     for f in np.unique(place):
-                        nodes.append(node)
+                        documents.append(document)
+                        digests.append(digest)
                         fragments.append(int(f))
                         grams.append(own[place == f].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
-                    ["node", "fragment", "grams"])
+                    [pa.array(documents, pa.int64()), pa.array(digests, pa.binary()), pa.array(fragments, pa.int32()),
+                     pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "digest", "fragment", "grams"])
     return run
 
 
@@ -119,14 +120,18 @@ class NgramJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, na, nb) that are similar enough, by exact overlap."""
         asked = stage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-                      .join(self.sets.select("node", F.col("doc_id").alias("asked_id"), "digest"), "node"), "asked-sets")
-        texts = self.texts.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")))
-        segments = stage(texts.select("node", "digest", "text").mapInArrow(
-            _segments(self.size, self.order), "node long, fragment int, grams array<long>").dropDuplicates(["node", "fragment"]), "ngram-segments")
+                      .join(self.sets.select("node", "doc_id", F.col("digest").alias("of")), "node")
+                      .withColumn("bucket", key_bucket("doc_id")).withColumnRenamed("doc_id", "asked_id"), "asked-sets")
+        taken = asked.sparkSession.sparkContext.broadcast(taken_buckets(asked.select("bucket")))
+        found = self.texts.withColumn("bucket", key_bucket("doc_id")).mapInArrow(
+            _segments(self.size, self.order, taken), "doc_id long, digest binary, fragment int, grams array<long>")
+        segments = stage(found.join(asked, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("asked_id")))
+                         .select("node", "fragment", "grams"), "ngram-segments")
         one = segments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("left_grams"))
         two = segments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("right_grams"))
+        # Repeated rows give a fragment more than once, with the same count.
         partial = pairs.join(one, "a").join(two, ["b", "fragment"]).select(
-            "a", "b", "na", "nb", F.size(F.array_intersect("left_grams", "right_grams")).alias("common"))
+            "a", "b", "na", "nb", "fragment", F.size(F.array_intersect("left_grams", "right_grams")).alias("common")).distinct()
         return partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("overlap")).where(
             self._needed("na", "nb").format(overlap="overlap"))
 
