@@ -241,12 +241,11 @@ def best_name_match(candidates: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     scored = (
         candidates.where(bound >= F.lit(threshold))
         .withColumn("name_score", sorted_token_ratio("player_name", "candidate"))
-        .where(F.col("name_score") >= F.lit(threshold))
     )
     return scored.groupBy("player_id").agg(
         F.min_by("wikidata_uri", F.struct((-F.col("name_score")).alias("neg"), F.col("wikidata_uri"))).alias("wikidata_uri"),
         F.max("name_score").alias("name_score"),
-    )
+    ).where(F.col("name_score") >= F.lit(threshold))  # after the grouping, so that each pair is scored once
 
 
 def country_agreement(best: DataFrame, nationalities: DataFrame, entities: DataFrame) -> DataFrame:

@@ -85,10 +85,10 @@ def career_aggregates(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, v: Vocabulary
              * _at_least_one("n_goals") * _at_least_one("n_points"))
     per_player = nodes.groupBy("player").agg(
         F.count(F.lit(1)).alias("numSeasons"),
-        F.coalesce(F.max("max_ppg"), F.lit(0.0)).alias("maxPPG"),
+        F.max(F.coalesce("max_ppg", F.lit(0.0))).alias("maxPPG"),
         F.sum(games).cast("bigint").alias("totalGP"),
-        F.coalesce(F.max("max_goals"), F.lit(0)).cast("bigint").alias("maxGoals"),
-        F.coalesce(F.max("max_points"), F.lit(0)).cast("bigint").alias("maxPoints"),
+        F.max(F.coalesce("max_goals", F.lit(0))).cast("bigint").alias("maxGoals"),
+        F.max(F.coalesce("max_points", F.lit(0))).cast("bigint").alias("maxPoints"),
         F.min("first").alias("firstSeason"),
         F.max("last").alias("lastSeason"),
     )
@@ -107,7 +107,7 @@ def career_aggregates(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, v: Vocabulary
 
 def _local(node: F.Column, prefix: str) -> F.Column:
     """The part of a node IRI after its namespace and class prefix."""
-    return F.substring(node, len(prefix) + 1, 1 << 20)
+    return F.substr(node, F.lit(len(prefix) + 1))
 
 
 def career_flags(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, league: str | None = None,
@@ -240,19 +240,20 @@ def _feature_frame(df: DataFrame) -> DataFrame:
 
 
 def train_classifier(train: DataFrame, trees: int = 200, depth: int = 8, seed: int = 42,
-                     partitions: int = 8, path: str | None = None) -> PipelineModel:
+                     path: str | None = None) -> PipelineModel:
     """Random forest on the ten features, classes balanced by weight.
 
     Three features are tried per split (the integer square root of ten).  The
     input is hash-partitioned by its key and sorted inside each partition, so
-    the trees depend only on the rows and the seed.  The fitted model is saved
+    the trees depend only on the rows, the seed and the number of partitions,
+    which follows the session's shuffle settings.  The fitted model is saved
     under ``path`` (default: a fresh folder in the checkpoint root) and
     reopened from there; the reopened model carries no training summary, whose
     session reference would otherwise make scoring tasks unserializable.
     """
     rows = (
         _feature_frame(train).join(class_weights(train), "label")
-        .repartition(partitions, *GROUP).sortWithinPartitions(*GROUP)
+        .repartition(*GROUP).sortWithinPartitions(*GROUP)
         .withColumn("label_d", F.col("label").cast("double"))
     )
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
@@ -371,10 +372,10 @@ ny AS (SELECT player_id, lk, yk, count(*) AS n_y, min(y) AS first, max(y) AS las
        FROM nodes JOIN years USING (lk, yk) WHERE substr(y, 1, 4) < '{cutoff}' GROUP BY ALL),
 {measure('ppg', 'm_ppg')}, {measure('gp', 'm_gp')}, {measure('g', 'm_g')}, {measure('p', 'm_p')},
 per_player AS (
-  SELECT player_id, count(*) AS numSeasons, coalesce(max(m_ppg.mx), 0) AS maxPPG,
+  SELECT player_id, count(*) AS numSeasons, max(coalesce(m_ppg.mx, 0)) AS maxPPG,
          sum(coalesce(m_gp.sm, 0) * n_y * greatest(coalesce(m_ppg.n, 0), 1) * greatest(coalesce(m_g.n, 0), 1)
              * greatest(coalesce(m_p.n, 0), 1)) AS totalGP,
-         coalesce(max(m_g.mx), 0) AS maxGoals, coalesce(max(m_p.mx), 0) AS maxPoints,
+         max(coalesce(m_g.mx, 0)) AS maxGoals, max(coalesce(m_p.mx, 0)) AS maxPoints,
          min(first) AS firstSeason, max(last) AS lastSeason
   FROM ny LEFT JOIN m_ppg USING (player_id, lk, yk) LEFT JOIN m_gp USING (player_id, lk, yk)
   LEFT JOIN m_g USING (player_id, lk, yk) LEFT JOIN m_p USING (player_id, lk, yk) GROUP BY player_id),

@@ -104,8 +104,8 @@ def stats_triples(seasons: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> DataFram
     """Career-stat nodes of typed season lines (``sources.raw.season_records``), as a set.
 
     Lines of one player, league and season share a node: equal values
-    collapse, different values all stay.  The lines are grouped by node key
-    first, with the distinct values of each measure collected per node (a
+    collapse, different values all stay.  Two leagues and years whose keys join
+    to the same text share a node too.  The lines are grouped by node key first, with the distinct values of each measure collected per node (a
     partial aggregation, so repeated lines collapse before the shuffle); each
     node then expands to triples that are already distinct, so no shuffle of
     the much larger triple rows is needed.  The player's URL triples are the
@@ -113,18 +113,17 @@ def stats_triples(seasons: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> DataFram
     """
     league_key, year_key = slug("league"), slug("league_year")
     measures = [(column, prop, dtype) for column, prop, dtype in STAT_MEASURES]
-    nodes = seasons.groupBy(F.col("player_id"), league_key.alias("lk"), year_key.alias("yk")).agg(
-        F.collect_set("primary_pos").alias("positions"),
+    nodes = seasons.groupBy("player_id", F.concat(league_key, F.lit("_"), year_key).alias("key")).agg(
+        F.collect_set(league_key).alias("leagues"), F.collect_set("primary_pos").alias("positions"),
         *[F.collect_set(column).alias(column) for column, _, _ in measures],
     )
-    node = F.concat(F.lit(v.r("stats_")), F.col("player_id").cast("string"), F.lit("_"), F.col("lk"), F.lit("_"),
-                    F.col("yk"))
+    node = F.concat(F.lit(v.r("stats_")), F.col("player_id").cast("string"), F.lit("_"), F.col("key"))
     fixed = F.array(
         rdf.iri(RDF_TYPE, F.lit(v.o("CareerStats"))),
-        rdf.iri(v.o("inLeague"), F.concat(F.lit(v.r("league_")), F.col("lk"))),
-        rdf.iri(v.o("inSeason"), F.concat(F.lit(v.r("season_")), F.col("lk"), F.lit("_"), F.col("yk"))),
+        rdf.iri(v.o("inSeason"), F.concat(F.lit(v.r("season_")), F.col("key"))),
     )
-    many = [F.transform("positions", _term(rdf.text, v.o("position")))]
+    many = [F.transform("leagues", lambda k: rdf.iri(v.o("inLeague"), F.concat(F.lit(v.r("league_")), k))),
+            F.transform("positions", _term(rdf.text, v.o("position")))]
     for column, prop, dtype in measures:
         make = rdf.decimal if dtype.endswith("decimal") else rdf.integer
         many.append(F.transform(column, _term(make, v.o(prop))))

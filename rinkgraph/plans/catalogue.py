@@ -115,7 +115,7 @@ def build_base_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, write and export the base graph; one row of counts."""
     ws = workspace_for(spark, tables_dir)
     g = ws.base_graph
-    write_turtle(g, ws.stage_path("base_graph_turtle"), distinct=False)
+    write_turtle(g, ws.attempt_path("base_graph_turtle"), distinct=False)
     raw = ws.raw("player_stats")
     keys = raw.select(present(F.col("LEAGUE").cast("string")).alias("league"),
                       present(F.col("LEAGUE_YEAR").cast("string")).alias("year")).where(F.col("league").isNotNull())
@@ -239,7 +239,7 @@ def enrich_player_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link, write the enrichment graph, the match report and the merged graph; one row of counts."""
     ws = workspace_for(spark, tables_dir)
     report = linking.match_report(ws.matches, linking.player_display_names(ws.raw("player_dim")))
-    write_report(report, ws.stage_path("match_report_csv"), linking.REPORT_ORDER)
+    write_report(report, ws.attempt_path("match_report_csv"), linking.REPORT_ORDER)
     ws.merged_graph  # written on first use
     return linking.match_summary(ws.matches, ws.players).select(
         "players", "by_id", "by_name", "high", "medium", "low", "unmatched")
@@ -281,24 +281,24 @@ def _merged(spark, tables_dir):
     return workspace_for(spark, tables_dir).merged_graph
 
 
-def find_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.find_players(_merged(spark, tables_dir))
+def find_players(spark: SparkSession, tables_dir: str, fragment: str = "gretzky") -> DataFrame:
+    return analytics.find_players(_merged(spark, tables_dir), fragment)
 
 
-def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.team_history(_merged(spark, tables_dir))
+def team_history(spark: SparkSession, tables_dir: str, name: str = "wayne gretzky") -> DataFrame:
+    return analytics.team_history(_merged(spark, tables_dir), name)
 
 
-def team_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.team_roster(_merged(spark, tables_dir))
+def team_roster(spark: SparkSession, tables_dir: str, team: str = "edmonton oilers") -> DataFrame:
+    return analytics.team_roster(_merged(spark, tables_dir), team)
 
 
-def external_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.external_links(_merged(spark, tables_dir))
+def external_links(spark: SparkSession, tables_dir: str, name: str = "wayne gretzky") -> DataFrame:
+    return analytics.external_links(_merged(spark, tables_dir), name)
 
 
-def team_history_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.team_history_confidence(_merged(spark, tables_dir))
+def team_history_confidence(spark: SparkSession, tables_dir: str, name: str = "wayne gretzky") -> DataFrame:
+    return analytics.team_history_confidence(_merged(spark, tables_dir), name)
 
 
 def top_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +386,7 @@ def predict_career_continuation(spark: SparkSession, tables_dir: str) -> DataFra
         print(title)
         report.show(truncate=False)
     out = scored.select(*PREDICTION_COLUMNS)
-    write_report(out, ws.stage_path("predictions_csv"), [F.col("prob_continue").desc(), "name"])
+    write_report(out, ws.attempt_path("predictions_csv"), [F.col("prob_continue").desc(), "name"])
     return out.orderBy(F.col("prob_continue").desc(), "name")
 
 

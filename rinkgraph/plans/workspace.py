@@ -79,9 +79,19 @@ class Workspace:
     def stage_path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def attempt_path(self, name: str) -> str:
+        """A folder of its own for each attempt, so that a stage or export can be repeated."""
+        return f"{self.stage_path(name)}-{uuid.uuid4().hex[:8]}"
+
+    def written_graph(self, g: DataFrame, name: str) -> DataFrame:
+        """A graph written partitioned by predicate and reopened."""
+        path = self.attempt_path(name)
+        write_graph(g, path)
+        return read_graph(self.spark, path)
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage once and read it back; each attempt writes a folder of its own."""
-        path = f"{self.stage_path(name)}-{uuid.uuid4().hex[:8]}"
+        path = self.attempt_path(name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -90,9 +100,9 @@ class Workspace:
     def base_graph(self) -> DataFrame:
         """The base graph, written partitioned by predicate and reopened."""
         g = triples.base_graph(self.spark, self.players, self.raw("player_stats"), self.seasons, self.vocab)
-        write_graph(g, self.stage_path("base_graph"))
+        written = self.written_graph(g, "base_graph")
         log.info("base graph written; player rows %s, season rows %s", self.player_obs.get, self.season_obs.get)
-        return read_graph(self.spark, self.stage_path("base_graph"))
+        return written
 
     # ------------------------------------------------------------ entities
     @cached_property
@@ -135,8 +145,7 @@ class Workspace:
     def enrichment_graph(self) -> DataFrame:
         g = triples.link_triples(self.matches, self.vocab).unionByName(
             triples.membership_triples(self.matches, self.vocab)).distinct()
-        write_graph(g, self.stage_path("enrichment_graph"))
-        return read_graph(self.spark, self.stage_path("enrichment_graph"))
+        return self.written_graph(g, "enrichment_graph")
 
     @cached_property
     def merged_graph(self) -> DataFrame:
@@ -152,8 +161,7 @@ class Workspace:
         overlap = base.where(F.col("p").isin(preds))
         cond = [enr[c].eqNullSafe(overlap[c]) for c in TRIPLE_COLUMNS]
         new = enr.join(overlap, cond, "left_anti")
-        write_graph(new, self.stage_path("enrichment_new"))
-        return base.unionByName(read_graph(self.spark, self.stage_path("enrichment_new")))
+        return base.unionByName(self.written_graph(new, "enrichment_new"))
 
 
     # ------------------------------------------------------------ prediction
@@ -166,7 +174,7 @@ class Workspace:
     @cached_property
     def model(self) -> PipelineModel:
         """The trained forest, saved with the run and reopened from there."""
-        path = f"{self.stage_path('model')}-{uuid.uuid4().hex[:8]}"
+        path = self.attempt_path("model")
         return predict.train_classifier(self.cohort.where(F.col("split") == "train"), path=path)
 
     @cached_property
@@ -176,13 +184,28 @@ class Workspace:
         return self.materialize(predict.score_players(self.model, test), "scored")
 
 
-_REGISTRY: dict[tuple[str, str, bool], Workspace] = {}
+_REGISTRY: dict[tuple[str, str, bool], tuple[list[tuple], Workspace]] = {}
+
+
+def table_files(spark: SparkSession, tables_dir: str) -> list[tuple]:
+    """Path, length and time of every file of the input tables, as their file system lists them."""
+    sc = spark.sparkContext
+    found = []
+    for name in TABLES:
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return sorted(found)
 
 
 def workspace_for(spark: SparkSession, tables_dir: str, fuzzy: bool = False) -> Workspace:
-    """The session's shared workspace for a folder of tables (built on first use)."""
+    """The session's shared workspace for a folder of tables.
+
+    Built on first use, and anew once a table's files have changed.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), fuzzy)
-    ws = _REGISTRY.get(key)
-    if ws is None:
-        ws = _REGISTRY[key] = Workspace(spark, tables_dir, fuzzy=fuzzy)
-    return ws
+    files = table_files(spark, tables_dir)
+    if key not in _REGISTRY or _REGISTRY[key][0] != files:
+        _REGISTRY[key] = files, Workspace(spark, tables_dir, fuzzy=fuzzy)
+    return _REGISTRY[key][1]

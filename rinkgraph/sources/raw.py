@@ -48,20 +48,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     for old, new in COLUMN_ALIASES.items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A small file with one row group is read by one task; the per-cell
-    cleaning that follows is CPU-bound, so such a scan is repartitioned
-    round-robin over the default parallelism.  Large inputs already split into
-    many tasks and pass through unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
     return df
 
 
