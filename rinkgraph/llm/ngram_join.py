@@ -21,10 +21,12 @@ from rinkgraph.llm.common import read, stage
 from rinkgraph.llm.components import components
 from rinkgraph.llm.marks import key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
-from rinkgraph.llm.words import shingles
+from rinkgraph.llm.words import U64, shingles
 
 SKETCH_BITS = 20
 FRAGMENTS = 4
+#: Counters of a set's profile.  What two profiles have in common bounds the sets' overlap from above.
+PROFILE = 256
 #: Centres tried in each list before its remaining pairs are compared outright.
 CENTRES = 2
 
@@ -37,7 +39,7 @@ def _prefixes(size: int, least: Fraction, order) -> object:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 hashes, bounds = shingles(batch.column("text"), size)
-                sizes, digests, prefixes = [], [], []
+                sizes, digests, prefixes, profiles = [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(hashes[a:b])
                     n = len(own)
@@ -52,9 +54,10 @@ def _prefixes(size: int, least: Fraction, order) -> object:
                     sizes.append(n)
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
                     prefixes.append(front.view(np.int64))
+                    profiles.append(np.bincount((own % U64(PROFILE)).astype(np.int64), minlength=PROFILE).astype(np.int32) if n else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "prefix"])
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int32()))], ["doc_id", "n", "digest", "prefix", "profile"])
     return run
 
 
@@ -68,19 +71,18 @@ def _segments(size: int, order, asked) -> object:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 hashes, bounds = shingles(batch.column("text"), size)
-                documents, digests, fragments, grams = [], [], [], []
-                for document, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                digests, fragments, grams = [], [], []
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(hashes[a:b])
                     digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                     place = np.searchsorted(cuts, rank[bucket(own, rank)], "right")
                     for f in np.unique(place):
-                        documents.append(document)
                         digests.append(digest)
                         fragments.append(int(f))
                         grams.append(own[place == f].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(documents, pa.int64()), pa.array(digests, pa.binary()), pa.array(fragments, pa.int32()),
-                     pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "digest", "fragment", "grams"])
+                    [pa.array(digests, pa.binary()), pa.array(fragments, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
+                    ["digest", "fragment", "grams"])
     return run
 
 
@@ -100,7 +102,7 @@ class NgramJoin:
         rank[np.argsort(frequency_sketch(self.texts, lambda column: shingles(column, size)[0], SKETCH_BITS), kind="stable")] = np.arange(1 << SKETCH_BITS, dtype=np.int32)
         self.order = docs.sparkSession.sparkContext.broadcast(rank)
         found = stage(self.texts.mapInArrow(_prefixes(size, similarity, self.order),
-                                            "doc_id long, n long, digest binary, prefix array<long>"), "ngram-prefixes")
+                                            "doc_id long, n long, digest binary, prefix array<long>, profile array<int>"), "ngram-prefixes")
         self.documents = found.select("doc_id", "n", "digest")
         self.sets = stage(found.where("n > 0").dropDuplicates(["digest"])
                           .withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
@@ -119,19 +121,21 @@ class NgramJoin:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, na, nb) that are similar enough, by exact overlap."""
-        asked = stage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-                      .join(self.sets.select("node", "doc_id", F.col("digest").alias("of")), "node")
-                      .withColumn("bucket", key_bucket("doc_id")).withColumnRenamed("doc_id", "asked_id"), "asked-sets")
-        taken = asked.sparkSession.sparkContext.broadcast(taken_buckets(asked.select("bucket")))
-        found = self.texts.withColumn("bucket", key_bucket("doc_id")).mapInArrow(
-            _segments(self.size, self.order, taken), "doc_id long, digest binary, fragment int, grams array<long>")
-        segments = stage(found.join(asked, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("asked_id")))
-                         .select("node", "fragment", "grams"), "ngram-segments")
-        one = segments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("left_grams"))
-        two = segments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("right_grams"))
-        # Repeated rows give a fragment more than once, with the same count.
-        partial = pairs.join(one, "a").join(two, ["b", "fragment"]).select(
-            "a", "b", "na", "nb", "fragment", F.size(F.array_intersect("left_grams", "right_grams")).alias("common")).distinct()
+        sets = self.sets.select("node", "doc_id", "digest", "profile")
+        one, two = (sets.select(*(F.col(c).alias(f"{side}_{c}") for c in sets.columns)) for side in "ab")
+        both = F.aggregate(F.zip_with("a_profile", "b_profile", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        pairs = stage(pairs.join(one, F.col("a") == F.col("a_node")).join(two, F.col("b") == F.col("b_node"))
+                      .withColumn("most", both).where(self._needed("na", "nb").format(overlap="most"))
+                      .select("a", "b", "na", "nb", "a_doc_id", "b_doc_id", "a_digest", "b_digest"), "likely-pairs")
+        taken = pairs.sparkSession.sparkContext.broadcast(taken_buckets(
+            pairs.select(key_bucket("a_doc_id").alias("bucket")).union(pairs.select(key_bucket("b_doc_id")))))
+        segments = stage(self.texts.withColumn("bucket", key_bucket("doc_id")).mapInArrow(
+            _segments(self.size, self.order, taken), "digest binary, fragment int, grams array<long>"), "ngram-segments")
+        one = segments.select(F.col("digest").alias("a_digest"), "fragment", F.col("grams").alias("a_grams"))
+        two = segments.select(F.col("digest").alias("b_digest"), "fragment", F.col("grams").alias("b_grams"))
+        # Documents with one set give a fragment more than once, with the same count.
+        partial = pairs.select("a", "b", "na", "nb", "a_digest", "b_digest").join(one, "a_digest").join(two, ["b_digest", "fragment"]).select(
+            "a", "b", "na", "nb", "fragment", F.size(F.array_intersect("a_grams", "b_grams")).alias("common")).distinct()
         return partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("overlap")).where(
             self._needed("na", "nb").format(overlap="overlap"))
 
