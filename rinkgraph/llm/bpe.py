@@ -24,7 +24,7 @@ from rinkgraph.llm.common import read
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Encoded fragments a worker remembers; later ones are encoded again for each batch.  Frequent ones come early.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 #: New fragments put into one call of the encoder.
 TOGETHER = 100
 
