@@ -56,11 +56,20 @@ def extract_entities(kb: DataFrame, v: KnowledgeBaseVocabulary = DEFAULT_KB) ->
     )
 
 
+def _labels_in_use(kb: DataFrame, rows: DataFrame, node: str) -> DataFrame:
+    """English labels of the nodes that ``rows`` name.
+
+    There are few of them however many rows share one, so Spark can broadcast
+    the labels and a popular node gathers no rows in one task.
+    """
+    return _english(kb, RDFS_LABEL, node, "name").join(rows.select(node).distinct(), node, "left_semi")
+
+
 def extract_nationality(kb: DataFrame, v: KnowledgeBaseVocabulary = DEFAULT_KB) -> DataFrame:
     """Smallest non-empty English label over each item's citizenship countries."""
     items = player_items(kb, v)
     countries = _iri_objects(kb, v.wdt("P27"), "item", "country").join(items, "item", "left_semi").distinct()
-    names = _english(kb, RDFS_LABEL, "country", "name").where(F.col("name") != "").groupBy("country").agg(
+    names = _labels_in_use(kb, countries, "country").where(F.col("name") != "").groupBy("country").agg(
         F.min("name").alias("name"))
     return countries.join(names, "country").groupBy("item").agg(F.min("name").alias("nationality"))
 
@@ -98,9 +107,9 @@ def extract_memberships(kb: DataFrame, v: KnowledgeBaseVocabulary = DEFAULT_KB)
     """
     items = player_items(kb, v)
     clubs = _iri_objects(kb, v.wdt("P54"), "item", "club").join(items, "item", "left_semi").distinct()
-    labels = _english(kb, RDFS_LABEL, "club", "name").distinct()
+    labels = _labels_in_use(kb, clubs, "club").distinct()
     statements = (
-        _iri_objects(kb, v.p("P54"), "item", "st")
+        _iri_objects(kb, v.p("P54"), "item", "st").join(items, "item", "left_semi")
         .join(_iri_objects(kb, v.ps("P54"), "st", "club"), "st")
         .distinct()
     )

@@ -130,11 +130,14 @@ def career_flags(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, league: str | None
 def nationality_codes(df: DataFrame) -> DataFrame:
     """0-based rank of each distinct nationality text in ascending order.
 
-    The distinct texts form a small table (bounded by the country vocabulary,
-    not by the data), so one ordered window over it is cheap.
+    The texts are free, so they are ranked among those with the same first
+    three characters and moved up by the number of texts that sort before.
     """
-    return df.select("nationality").distinct().select(
-        "nationality", (F.row_number().over(Window.orderBy("nationality")) - 1).cast("int").alias("nationalityEnc"))
+    texts = df.select("nationality").distinct().withColumn("head", F.substring("nationality", 1, 3))
+    before = texts.groupBy("head").agg(F.count(F.lit(1)).alias("n")).select(
+        "head", (F.sum("n").over(Window.orderBy("head")) - F.col("n")).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("head").orderBy("nationality")) - 1 + F.col("before")
+    return texts.join(before, "head").select("nationality", rank.cast("int").alias("nationalityEnc"))
 
 
 def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons: int = 2, ages=(25, 35),

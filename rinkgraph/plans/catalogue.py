@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.functions.text import present
-from rinkgraph.operators import analytics, extract, linking, predict, profiles, triples
+from rinkgraph.operators import analytics, careers, extract, linking, predict, profiles, triples
 from rinkgraph.plans.workspace import workspace_for
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
@@ -235,6 +235,12 @@ def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.match_report(ws.matches, linking.player_display_names(ws.raw("player_dim")))
 
 
+def match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link counts per pass and grade with the name passes on."""
+    ws = workspace_for(spark, tables_dir, fuzzy=True)
+    return linking.match_summary(ws.matches, ws.players)
+
+
 def enrich_player_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link, write the enrichment graph, the match report and the merged graph; one row of counts."""
     ws = workspace_for(spark, tables_dir)
@@ -271,6 +277,18 @@ def season_coverage_by_league(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiles.season_coverage_by_league(_seasons(spark, tables_dir))
 
 
+def career_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return careers.career_trajectory(_seasons(spark, tables_dir))
+
+
+def league_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return careers.league_transitions(_seasons(spark, tables_dir))
+
+
+def stint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return careers.stint_coverage(_seasons(spark, tables_dir), workspace_for(spark, tables_dir).matches)
+
+
 def ppg_quantiles_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.ppg_quantiles_by_league(_seasons(spark, tables_dir))
 
