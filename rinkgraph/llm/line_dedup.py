@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.llm.common import read, stage, text_or_empty
-from rinkgraph.llm.marks import BUCKETS, taken_buckets
+from rinkgraph.llm.marks import BUCKETS, key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
-from rinkgraph.llm.words import column_bytes, word_spans, words
+from rinkgraph.llm.words import U64, column_bytes, word_spans, words
 
 SIMILARITY = Fraction(4, 5)
 SKETCH_BITS = 24
@@ -31,7 +31,23 @@ def _digest(words_: np.ndarray) -> bytes:
 
 
 def _bucket(digest: bytes) -> int:
-    return int.from_bytes(digest[:4], "little") % BUCKETS
+    return int.from_bytes(digest[:3], "big") % BUCKETS
+
+
+def _bucket_of(column: str) -> Column:
+    """The same bucket, of a digest column."""
+    return F.pmod(F.conv(F.hex(F.substring(column, 1, 3)), 16, 10).cast("int"), F.lit(BUCKETS))
+
+
+def _order(hashes: np.ndarray, common: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Sorts words by line, then from rare to common, then by hash."""
+    if len(line) and line[-1] < 1 << 24:  # lines ascend, so one number can hold a word's place
+        place = line.astype(U64) << U64(40) | common.astype(U64) << U64(32) | hashes >> U64(32)
+        order = np.argsort(place)
+        place, found = place[order], hashes[order]
+        if not ((place[1:] == place[:-1]) & (found[1:] != found[:-1])).any():
+            return order
+    return np.lexsort((hashes, common, line))
 
 
 def _word_sets(batch: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -46,7 +62,7 @@ def _word_sets(batch: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, ..
     row = np.searchsorted(bounds, starts, "right") - 1
     line = np.searchsorted(feeds, starts) + row  # a row's end ends its last line
     common = codes[bucket(hashes, codes)]
-    order = np.lexsort((hashes, common, line))
+    order = _order(hashes, common, line)
     hashes, line = hashes[order], line[order]
     new = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])][:len(line)]
     hashes, line, row, common = hashes[new], line[new], row[order][new], common[order][new]
@@ -56,10 +72,11 @@ def _word_sets(batch: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _lines(sketch, least: Fraction) -> object:
-    """The lines that may have a match: place, size and digest of the set, and its first words in the global order.
+    """The lines that may have a match: place, size, digest and parities of the set, and its first words in the global order.
 
     A word that occurs once in the corpus leads to no other line and is left
-    out; a line whose first words are all of that kind has no match.
+    out; a line whose first words are all of that kind has no match.  Half a
+    word's hash is enough to find candidates, which are compared in full later.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -71,26 +88,30 @@ def _lines(sketch, least: Fraction) -> object:
                 begin = first + once[last] - once[first]  # single words come first in the order
                 kept = np.flatnonzero(begin < last)
                 digests = [_digest(hashes[a:a + n]) for a, n in zip(first[kept].tolist(), size[kept].tolist(), strict=True)]
+                # 64 parities: two sets differ in at least as many words as they do in parities.
+                parity = np.bitwise_xor.reduceat(U64(1) << (hashes >> U64(58)), first)[kept] if len(first) else hashes
+                halves = (hashes & U64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 rows = pa.array(row[kept])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(number[kept].astype(np.int32)),
-                    pa.array(digests, pa.binary()), pa.array([_bucket(d) for d in digests], pa.int32()),
-                    pa.array(size[kept].astype(np.int32)), pa.array((begin - first)[kept].astype(np.int32)),
-                    pa.array([hashes[a:b].view(np.int64) for a, b in zip(begin[kept].tolist(), last[kept].tolist(), strict=True)], pa.list_(pa.int64())),
-                ], ["doc_id", "text_hash", "line", "digest", "bucket", "n", "single", "front"])
+                    pa.array(digests, pa.binary()), pa.array(size[kept].astype(np.int32)), pa.array((begin - first)[kept].astype(np.int32)),
+                    pa.array(parity.view(np.int64)),
+                    pa.array([halves[a:b] for a, b in zip(begin[kept].tolist(), last[kept].tolist(), strict=True)], pa.list_(pa.int32())),
+                ], ["doc_id", "text_hash", "line", "digest", "n", "single", "parity", "front"])
     return run
 
 
-def _asked_sets(sketch, asked) -> object:
-    """The whole word sets of lines whose digest falls in an asked bucket."""
+def _asked_sets(sketch, asked_docs, asked_lines) -> object:
+    """The whole word sets of lines whose document and digest fall in asked buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            whole = whole.filter(pa.array(asked_docs.value[whole.column("bucket").to_numpy()]))
             found: dict[bytes, np.ndarray] = {}
             for at in range(0, whole.num_rows, 500):
                 hashes, _, first, size, _, _ = _word_sets(whole.slice(at, 500), sketch.value)
                 for a, n in zip(first.tolist(), size.tolist(), strict=True):
                     digest = _digest(hashes[a:a + n])
-                    if asked.value[_bucket(digest)]:
+                    if asked_lines.value[_bucket(digest)]:
                         found[digest] = hashes[a:a + n].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([*found], pa.binary()), pa.array([*found.values()], pa.list_(pa.int64()))], ["digest", "words"])
     return run
@@ -105,30 +126,39 @@ def repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFr
     sc = docs.sparkSession.sparkContext
     sketch = sc.broadcast(frequency_sketch(docs, lambda column: words(column)[0], SKETCH_BITS))
     lines = stage(docs.select("doc_id", "text_hash", "text").mapInArrow(
-        _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, bucket int, n int, single int, front array<long>"), "lines")
+        _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, n int, single int, parity long, front array<int>"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
     # One row for each distinct set of words, with the place where it comes first.
-    sets = stage(lines.groupBy("digest", "bucket", "n", "single").agg(F.min(place).alias("first"), F.min("front").alias("front")), "line-sets")
+    sets = stage(lines.groupBy("digest").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("n", "single", "parity", "front")).alias("set"),
+    ).select("digest", "first", "copies", "set.*", F.monotonically_increasing_id().alias("node")), "line-sets")
 
     def allowed(overlap: Column, a: Column, b: Column) -> Column:
         """Whether an overlap bound still allows the similarity."""
         return (p + q) * overlap >= p * (a + b)
 
-    postings = sets.select("digest", "first", "n", "single", F.posexplode("front").alias("at", "word")).select(
-        "word", "digest", "first", "n", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
-    shared = stage(postings.groupBy("word").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("word"), "shared-words")
-    lists = stage(postings.join(shared, "word"), "word-lists")
-    other = lists.select("word", *(F.col(c).alias(f"other_{c}") for c in ("digest", "first", "n", "left")))
-    pairs = stage(lists.join(other, "word").where((F.col("other_first") < F.col("first")) & allowed(
-        F.least("left", "other_left"), F.col("n"), F.col("other_n"))).select("digest", "other_digest").distinct(), "line-pairs")
-    asked = stage(pairs.select("digest").union(pairs.select("other_digest")).distinct(), "asked-lines")
-    taken = sc.broadcast(taken_buckets(asked.join(sets, "digest").select("bucket")))
-    full = stage(docs.select("text").mapInArrow(_asked_sets(sketch, taken), "digest binary, words array<long>")
-                 .join(asked, "digest").dropDuplicates(["digest"]), "asked-words")
-    compared = pairs.join(full, "digest").join(full.select(F.col("digest").alias("other_digest"), F.col("words").alias("other_words")), "other_digest")
-    late = stage(compared.where(allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words")))
-                 .select("digest").distinct().withColumn("late", F.lit(True)), "late-lines")
-    marked = stage(sets.select("digest", "first").join(late, "digest", "left"), "marked-lines")
+    # Both sides of the join are the same rows, so Spark shuffles these narrow postings once.
+    postings = sets.select("node", "n", "single", "parity", F.posexplode("front").alias("at", "word")).select(
+        "word", "node", "n", "parity", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    pairs = stage(postings.alias("a").join(postings.alias("b"), F.col("a.word") == F.col("b.word")).where(
+        (F.col("a.node") < F.col("b.node")) & allowed(F.least("a.left", "b.left"), F.col("a.n"), F.col("b.n"))
+        & ((p + q) * differ <= (q - p) * (F.col("a.n") + F.col("b.n")))).select(
+        F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct(), "line-pairs")
+    asked = stage(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(
+        sets.select("node", "digest", "first"), "node"), "asked-lines")
+    asked_docs = sc.broadcast(taken_buckets(asked.select(key_bucket("first.doc_id", "first.text_hash"))))
+    asked_lines = sc.broadcast(taken_buckets(asked.select(_bucket_of("digest"))))
+    full = stage(docs.select("text", key_bucket("doc_id", "text_hash").alias("bucket")).mapInArrow(
+        _asked_sets(sketch, asked_docs, asked_lines), "digest binary, words array<long>")
+        .join(asked, "digest").dropDuplicates(["node"]).select("node", "first", "words"), "asked-words")
+    other = full.select(*(F.col(c).alias(f"other_{c}") for c in full.columns)).withColumnRenamed("other_node", "other")
+    late = stage(pairs.join(full, "node").join(other, "other").where(
+        allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words"))).select(
+        F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("node")).alias("node")).distinct()
+        .withColumn("late", F.lit(True)), "late-lines")
+    marked = stage(sets.select("node", "digest", "first", "copies").join(late, "node", "left").where("late or copies > 1")
+                   .select("digest", "first", "late"), "marked-lines")
     return lines.select("digest", place.alias("place")).join(marked, "digest").where(
         F.col("late") | (F.col("place") != F.col("first"))).select("place.doc_id", "place.text_hash", "place.line")
 
