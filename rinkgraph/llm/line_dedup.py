@@ -128,35 +128,41 @@ def repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFr
     lines = stage(docs.select("doc_id", "text_hash", "text").mapInArrow(
         _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, n int, single int, parity long, front array<int>"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
-    # One row for each distinct set of words, with the place where it comes first.
+    # One row for each distinct set of words, with the place where it comes first; nodes ascend with the places.
     sets = stage(lines.groupBy("digest").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("n", "single", "parity", "front")).alias("set"),
-    ).select("digest", "first", "copies", "set.*", F.monotonically_increasing_id().alias("node")), "line-sets")
+    ).select("digest", "first", "copies", "set.*").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "line-sets")
 
     def allowed(overlap: Column, a: Column, b: Column) -> Column:
         """Whether an overlap bound still allows the similarity."""
         return (p + q) * overlap >= p * (a + b)
 
-    # Both sides of the join are the same rows, so Spark shuffles these narrow postings once.
     postings = sets.select("node", "n", "single", "parity", F.posexplode("front").alias("at", "word")).select(
         "word", "node", "n", "parity", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
-    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    pairs = stage(postings.alias("a").join(postings.alias("b"), F.col("a.word") == F.col("b.word")).where(
-        (F.col("a.node") < F.col("b.node")) & allowed(F.least("a.left", "b.left"), F.col("a.n"), F.col("b.n"))
-        & ((p + q) * differ <= (q - p) * (F.col("a.n") + F.col("b.n")))).select(
-        F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct(), "line-pairs")
-    asked = stage(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(
-        sets.select("node", "digest", "first"), "node"), "asked-lines")
-    asked_docs = sc.broadcast(taken_buckets(asked.select(key_bucket("first.doc_id", "first.text_hash"))))
-    asked_lines = sc.broadcast(taken_buckets(asked.select(_bucket_of("digest"))))
-    full = stage(docs.select("text", key_bucket("doc_id", "text_hash").alias("bucket")).mapInArrow(
-        _asked_sets(sketch, asked_docs, asked_lines), "digest binary, words array<long>")
-        .join(asked, "digest").dropDuplicates(["node"]).select("node", "first", "words"), "asked-words")
-    other = full.select(*(F.col(c).alias(f"other_{c}") for c in full.columns)).withColumnRenamed("other_node", "other")
-    late = stage(pairs.join(full, "node").join(other, "other").where(
-        allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words"))).select(
-        F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("node")).alias("node")).distinct()
-        .withColumn("late", F.lit(True)), "late-lines")
+    possible = allowed(F.least("a.left", "b.left"), F.col("a.n"), F.col("b.n")) & (
+        (p + q) * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (q - p) * (F.col("a.n") + F.col("b.n")))
+
+    def later(earlier: DataFrame, lines_: DataFrame) -> DataFrame:
+        """The nodes of ``lines_`` that match one of ``earlier``, both given as postings."""
+        pairs = stage(earlier.alias("a").join(lines_.alias("b"), F.col("a.word") == F.col("b.word")).where(
+            (F.col("a.node") < F.col("b.node")) & possible).select(F.col("a.node").alias("other"), F.col("b.node").alias("node")).distinct(), "line-pairs")
+        asked = stage(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(
+            sets.select("node", "digest", "first"), "node"), "asked-lines")
+        asked_docs = sc.broadcast(taken_buckets(asked.select(key_bucket("first.doc_id", "first.text_hash"))))
+        asked_lines = sc.broadcast(taken_buckets(asked.select(_bucket_of("digest"))))
+        full = stage(docs.select("text", key_bucket("doc_id", "text_hash").alias("bucket")).mapInArrow(
+            _asked_sets(sketch, asked_docs, asked_lines), "digest binary, words array<long>")
+            .join(asked, "digest").dropDuplicates(["node"]).select("node", "words"), "asked-words")
+        other = full.select(F.col("node").alias("other"), F.col("words").alias("other_words"))
+        return stage(pairs.join(full, "node").join(other, "other").where(
+            allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words")))
+            .select("node").distinct(), "late-lines")
+
+    # One earlier match is enough.  Most lines of a large group match the first line that has their word,
+    # so only the others are compared with every earlier line.
+    heads = postings.groupBy("word").agg(F.min(F.struct("node", "n", "parity", "left")).alias("head")).select("word", "head.*")
+    soon = later(heads, postings)
+    late = soon.union(later(postings, postings.join(soon, "node", "left_anti"))).withColumn("late", F.lit(True))
     marked = stage(sets.select("node", "digest", "first", "copies").join(late, "node", "left").where("late or copies > 1")
                    .select("digest", "first", "late"), "marked-lines")
     return lines.select("digest", place.alias("place")).join(marked, "digest").where(

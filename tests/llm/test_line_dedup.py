@@ -33,3 +33,17 @@ def test_lines_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(table(spark, [])).count() == 0
+
+
+def test_large_group_of_near_copies(spark):
+    """Lines that differ in a word or two from one another, some of them only from a middle one."""
+    rng = random.Random(8)
+    base = [f"common{i}" for i in range(20)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(20), rng.randrange(4)):
+            words[at] = f"other{rng.randrange(6)}"
+        rows.append((i, " ".join(words)))
+    got = drop_repeated_lines(table(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == brute_force(rows)
