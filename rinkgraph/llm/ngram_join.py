@@ -139,52 +139,54 @@ class NgramJoin:
         return partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("overlap")).where(
             self._needed("na", "nb").format(overlap="overlap"))
 
-    def links(self) -> DataFrame:
-        """Links (a, b) whose components are those of all similar pairs.
+    def groups(self) -> DataFrame:
+        """(node, component) for every set that is similar to another one.
 
         Each list first compares its members with one centre, the member with
         the fewest rarer n-grams.  Members that end up in one component need no
         further comparison; any two of different components are compared, unless
         their sizes and places in the order rule the similarity out.
         """
-        lists = self.lists()
         found, done = None, None
-        live = lists.withColumn("component", F.col("node"))
+        live = self.lists().withColumn("component", F.col("node"))
         for _ in range(CENTRES):
             centre = F.max(F.struct("left", "node", "n", "component"))
             centres = stage(live.groupBy("gram").agg(centre.alias("c")), "list-centres")
             pairs = live.join(centres, "gram").where("component != c.component").where(
                 self._needed("n", "c.n").format(overlap="least(left, c.left)"))
-            found, done, live = self._compare(pairs.select(
-                "node", "n", F.col("c.node").alias("other"), F.col("c.n").alias("other_n")), lists, found, done)
+            found, done = self._compare(pairs.select(
+                "node", "n", F.col("c.node").alias("other"), F.col("c.n").alias("other_n")), found, done)
+            live = self._live(live, found)
         other = live.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "left", "component")))
         other = other.withColumnRenamed("other_node", "other")
         pairs = live.join(other, "gram").where("node < other and component != other_component").where(
             self._needed("n", "other_n").format(overlap="least(left, other_left)"))
-        return self._compare(pairs.select("node", "n", "other", "other_n"), lists, found, done)[0]
+        return self._compare(pairs.select("node", "n", "other", "other_n"), found, done)[0]
 
-    def _compare(self, pairs: DataFrame, lists: DataFrame, found: DataFrame | None,
-                 done: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All links so far, all pairs compared so far, and the list members that may still link to another component."""
+    def _compare(self, pairs: DataFrame, found: DataFrame | None, done: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The components so far joined by the similar ones among ``pairs``, and all pairs compared so far."""
         swap = F.col("node") > F.col("other")
         new = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
                            F.when(swap, F.col("other_n")).otherwise(F.col("n")).alias("na"),
                            F.when(swap, F.col("n")).otherwise(F.col("other_n")).alias("nb")).distinct()
         new = stage(new if done is None else new.join(done, ["a", "b"], "left_anti"), "ngram-pairs")
-        links = stage(self.verify(new).select("a", "b"), "ngram-links")
-        found = links if found is None else found.union(links)
-        done = new.select("a", "b") if done is None else done.union(new.select("a", "b"))
-        joined = components(found, "a", "b").select("node", F.col("component").alias("joined"))
-        labelled = stage(lists.join(joined, "node", "left").select(
-            "gram", "node", "n", "left", F.coalesce("joined", "node").alias("component")), "ngram-lists")
+        links = self.verify(new).select("a", "b")
+        found = components(links if found is None else links.union(found), "a", "b")
+        return found, new.select("a", "b") if done is None else done.union(new.select("a", "b"))
+
+    def _live(self, lists: DataFrame, found: DataFrame) -> DataFrame:
+        """The list members that may still link to another component of their list."""
+        labelled = stage(lists.drop("component").join(found, "node", "left").select(
+            "gram", "node", "n", "left", F.coalesce("component", "node").alias("component")), "ngram-lists")
         # A member can only link to one at least p/q its size, and no list has one smaller than its smallest.
         p, q = self.similarity.numerator, self.similarity.denominator
-        smallest = stage(labelled.groupBy("gram").agg(F.min("n").alias("least_n")), "list-sizes")
-        able = labelled.join(smallest, "gram").where(
-            f"({p + q}) * left >= {p} * (n + greatest(least_n, ceil({p} * n / {q})))").drop("least_n")
-        mixed = stage(able.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("gram"), "mixed-lists")
-        return found, done, stage(able.join(mixed, "gram"), "live-lists")
+        mixed = F.min("component") < F.max("component")
+        open_lists = stage(labelled.groupBy("gram").agg(F.min("n").alias("least_n"), mixed.alias("mixed"))
+                           .where("mixed").drop("mixed"), "open-lists")
+        able = stage(labelled.join(open_lists, "gram").where(
+            f"({p + q}) * left >= {p} * (n + greatest(least_n, ceil({p} * n / {q})))").drop("least_n"), "able-members")
+        still = stage(able.groupBy("gram").agg(mixed.alias("mixed")).where("mixed").select("gram"), "mixed-lists")
+        return stage(able.join(still, "gram"), "live-lists")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5), doc_id: str = "doc_id",
@@ -198,8 +200,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fract
     nothing.  Repeated rows stay, and extra columns are ignored.
     """
     join = NgramJoin(docs, size, similarity, doc_id, text)
-    grouped = components(join.links(), "a", "b")
-    nodes = join.sets.select("node", "digest").join(grouped, "node", "left").select(
+    nodes = join.sets.select("node", "digest").join(join.groups(), "node", "left").select(
         F.col("digest").alias("of"), F.coalesce("component", "node").alias("component"))
     members = stage(join.documents.join(nodes, F.col("digest") == F.col("of"), "left").select("doc_id", "n", "component"), "ngram-members")
     first = stage(members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")), "ngram-components")
