@@ -60,7 +60,7 @@ def read_entity_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.parse_result_pages(_table(spark, tables_dir, "kb_pages"))
+    return workspace_for(spark, tables_dir).page_bindings
 
 
 def page_health(spark: SparkSession, tables_dir: str) -> DataFrame:

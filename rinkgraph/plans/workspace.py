@@ -32,17 +32,22 @@ TABLES = ("player_dim", "player_stats", "entity_cache", "kb_triples", "kb_pages"
 
 
 class Workspace:
-    """Inputs, run folder and memoized stages of one pipeline run."""
+    """Inputs, run folder and memoized stages of one pipeline run.
+
+    ``cache_dir`` keeps the entity cache beyond the run: a later session that
+    names the same folder links against it without building it again.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, work_dir: str | None = None,
                  inputs: dict[str, str] | None = None, vocab: Vocabulary = DEFAULT_VOCAB,
-                 kb: KnowledgeBaseVocabulary = DEFAULT_KB, fuzzy: bool = False):
+                 kb: KnowledgeBaseVocabulary = DEFAULT_KB, fuzzy: bool = False, cache_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/") if tables_dir else None
         self.inputs = dict(inputs or {})
         self.vocab = vocab
         self.kb = kb
         self.fuzzy = fuzzy
+        self.cache_dir = cache_dir
         self.work_dir = (work_dir or new_run_dir(spark, "run")).rstrip("/")
         self.player_obs = Observation("player_records")
         self.season_obs = Observation("season_records")
@@ -107,7 +112,7 @@ class Workspace:
     # ------------------------------------------------------------ entities
     @cached_property
     def entity_store(self) -> ec.EntityCacheStore:
-        return ec.EntityCacheStore(self.spark, self.stage_path("entity_cache"))
+        return ec.EntityCacheStore(self.spark, self.cache_dir or self.stage_path("entity_cache"))
 
     @cached_property
     def entities(self) -> DataFrame:
@@ -125,14 +130,19 @@ class Workspace:
         self.entity_store.save(records)
         return self.entity_store.load()
 
+    @cached_property
+    def page_bindings(self) -> DataFrame:
+        """The bindings of the newest readable fetch of each page; unreadable fetches are reported."""
+        bindings = self.materialize(pages.parse_result_pages(self.raw("kb_pages"), self.page_obs), "page_bindings")
+        log.warning("result pages: %s", self.page_obs.get)
+        return bindings
+
     @cached_property
     def entities_from_pages(self) -> DataFrame:
         """Entity records decoded from the saved result pages, saved as a cache snapshot."""
-        bindings = pages.parse_result_pages(self.raw("kb_pages"), self.page_obs)
-        records = pages.entity_records_from_pages(self.materialize(bindings, "page_bindings"), self.kb)
+        records = pages.entity_records_from_pages(self.page_bindings, self.kb)
         store = ec.EntityCacheStore(self.spark, self.stage_path("entity_cache_from_pages"))
         store.save(records)
-        log.info("result pages: %s", self.page_obs.get)
         return store.load()
 
     @cached_property
@@ -149,20 +159,25 @@ class Workspace:
 
     @cached_property
     def merged_graph(self) -> DataFrame:
-        """Set union of the base and enrichment graphs.
+        """Set union of the base and enrichment graphs, written as one table.
 
         Both inputs are sets, so only enrichment triples also present in the
         base need removing; the anti-join reads just the base predicates the
-        enrichment uses, and the base itself is never rewritten.
+        enrichment uses.  Without season lines there is no base graph, and
+        without entities no enrichment: then the other one is the answer and
+        nothing is merged.
         """
+        if not self.has("player_stats"):
+            return self.enrichment_graph
+        if not (self.has("entity_cache") or self.has("kb_triples") or self.entity_store.exists()):
+            return self.base_graph
         enr = self.enrichment_graph
         preds = triples.enrichment_predicates(self.vocab)
         base = self.base_graph
         overlap = base.where(F.col("p").isin(preds))
         cond = [enr[c].eqNullSafe(overlap[c]) for c in TRIPLE_COLUMNS]
         new = enr.join(overlap, cond, "left_anti")
-        return base.unionByName(self.written_graph(new, "enrichment_new"))
-
+        return self.written_graph(base.unionByName(new), "merged_graph")
 
     # ------------------------------------------------------------ prediction
     @cached_property
