@@ -22,9 +22,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Anything that may be an identifier: a word with a digit or @ in it, or a phone number's words together.
-MENTION = (r"(?<![^\x20\x09-\x0D])(?:\+[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9])"
-           r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
+#: Anything that may be an identifier: a word with a digit or @ in it, or a whole run of digits with
+#: spaces, dots, hyphens and brackets between them.  A dot before a space ends the run, as it ends a sentence.
+MENTIONS = {
+    "word": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+",
+    "run": (r"(?<![\p{L}0-9+])(?:\(\+?[0-9]++\)|\+?[0-9]++(?![\p{L}@]))"
+            r"(?:(?:[\x20()-]|\.(?!\x20))*+[0-9]++(?![\p{L}@]))*+"),
+}
 ROUNDS = 3
 #: A pattern counts if it met this many different identifiers, and names new ones from this reliability on.
 SUPPORT, RELIABLE = 5, 0.9
@@ -52,12 +56,16 @@ def valid(kind: Column, match: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches with the length of the text since the last one, and that text's last word."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.struct(
-        F.length(g).alias("gap"), F.lower(F.substring_index(F.rtrim(F.right(g, F.lit(40))), " ", -1)).alias("before")))
+    """All matches with the length of the text since the last one, and the last word before each."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.transform(found, lambda m, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("nth"), F.get(gaps, i)["gap"].alias("gap"), F.get(gaps, i)["before"].alias("before"), m.alias("match")))
+    parts = F.arrays_zip(found.alias("match"), F.split(text, pattern, -1).alias("gap"), F.concat(F.array(F.lit("")), found).alias("last"))
+
+    def one(part: Column, nth: Column) -> Column:
+        earlier = F.rtrim(F.concat(F.right(part["last"], F.lit(40)), F.right(part["gap"], F.lit(40))), F.lit(" (<[\"'"))
+        return F.struct(F.lit(kind).alias("kind"), nth.alias("nth"), F.length(part["gap"]).alias("gap"),
+                        F.lower(F.substring_index(earlier, " ", -1)).alias("before"), part["match"].alias("match"))
+
+    return F.filter(F.transform(parts, one), lambda m: m["match"].isNotNull())
 
 
 def _shape(match: Column) -> Column:
@@ -67,7 +75,7 @@ def _shape(match: Column) -> Column:
 def locate(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (row, doc_id), and what the patterns match in them: row, kind, start, end, before, match."""
     text = F.col("text")
-    found = F.flatten(F.array(*(_matches(text, k, p) for k, p in (*PATTERNS.items(), ("mention", MENTION)))))
+    found = F.flatten(F.array(*(_matches(text, k, p) for k, p in (PATTERNS | MENTIONS).items())))
     rows = stage(docs.select("doc_id", F.when(text.rlike("[0-9@]"), found).alias("found"),
                              F.monotonically_increasing_id().alias("row")), "text-matches")
     each = rows.select("row", F.inline("found"))
@@ -76,6 +84,15 @@ def locate(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select("row", "doc_id"), each.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
+def _clear_of(spans: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows of ``spans`` that share no character with a row of ``taken``; both have row, start and end."""
+    both = spans.withColumn("at", F.col("end") - 1).withColumn("until", F.lit(None).cast("long")).unionByName(
+        taken.select("row", F.col("start").alias("at"), F.col("end").cast("long").alias("until")), allowMissingColumns=True)
+    reached = F.max("until").over(Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn("reached", F.coalesce(reached, F.lit(0))).where(
+        F.col("until").isNull() & (F.col("reached") <= F.col("start"))).select(*spans.columns)
+
+
 def learn_contexts(mentions: DataFrame) -> DataFrame:
     """Identifiers that reliable patterns name: (match, kind, certainty).
 
@@ -112,17 +129,26 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     rows, found = locate(docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text")))
     found = stage(found, "located-matches")
-    base = found.where(F.col("kind") != "mention").where(valid(F.col("kind"), F.col("match")))
+    base = found.where(F.col("kind").isin(KINDS)).where(valid(F.col("kind"), F.col("match")))
+    # A number inside a longer span, such as a phone number's digits that pass as a card, is no evidence of its own.
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = base.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0))).where("reached < end")
     trimmed = F.regexp_replace("match", r"^[^\p{L}0-9+(]+|[^\p{L}0-9)]+$", "")
-    seed = F.coalesce(*(F.when((F.regexp_extract("match", p, 0) != "") & valid(F.lit(k), F.regexp_extract("match", p, 0)), F.lit(k))
-                        for k, p in PATTERNS.items()))
-    mentions = stage(found.where(F.col("kind") == "mention").select(
+    mentions = found.where((F.col("kind") == "word") | ((F.col("kind") == "run") & F.col("match").contains(" "))).select(
         "row", (F.col("start") + F.length(F.regexp_extract("match", r"^[^\p{L}0-9+(]*", 0))).alias("start"),
-        trimmed.alias("match"), "before").where(F.length("match") > 5).withColumn("kind", seed).withColumn(
-        "patterns", F.array(F.concat(F.lit("before "), _shape(F.col("before"))), F.concat(F.lit("shape "), _shape(F.col("match"))))), "mentions")
-    learned = learn_contexts(mentions).select(F.col("match").alias("of"), F.col("kind").alias("as"))
-    added = mentions.where("kind is null").join(learned, F.col("match") == F.col("of")).select(
-        "row", F.col("as").alias("kind"), "start", (F.col("start") + F.length("match")).alias("end"), F.lit(False).alias("base"))
+        trimmed.alias("match"), "before", (F.col("kind") == "run").alias("run")).where(F.length("match") > 5).withColumn(
+        "end", F.col("start") + F.length("match"))
+    candidates = stage(_clear_of(mentions, base), "candidates")
+    patterns = F.array(F.concat(F.lit("word "), F.regexp_replace("before", "[0-9]", "9")),
+                       F.concat(F.lit("before "), _shape(F.col("before"))), F.concat(F.lit("shape "), _shape(F.col("match"))))
+    known = seeds.select("match", "kind").distinct()
+    evidence = seeds.select("match", "before", "kind").union(
+        candidates.select("match", "before").join(known, "match", "left").select("match", "before", "kind"))
+    learned = learn_contexts(evidence.select("match", "kind", patterns.alias("patterns"))).select("match", F.col("kind").alias("as"))
+    named = stage(candidates.join(learned, "match").select("row", F.col("as").alias("kind"), "start", "end", "run"), "named-candidates")
+    # A word inside a run that is named itself adds nothing.
+    runs = named.where("run")
+    added = runs.union(_clear_of(named.where("not run"), runs)).select("row", "kind", "start", "end", F.lit(False).alias("base"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = base.select("row", "kind", "start", "end", F.lit(True).alias("base")).union(added).select(
         "row", F.struct(place.alias("place"), "start", "end", "kind", "base").alias("span"))

@@ -46,3 +46,17 @@ def test_contexts_name_unseen_identifiers(spark):
     got = {r.doc_id: r for r in find_personal_data(table(spark, rows)).collect()}
     assert got[99].spans == "phone:17:29" and got[99].n_phone == 0 and got[99].n_learned == 1
     assert all(got[i].n_learned == 0 for i in range(40))
+
+
+def test_contexts_name_spaced_numbers(spark):
+    rows = [(i, f"Please reach-me: +49 30 {1234000 + i} or item {i}") for i in range(60)]
+    cards = [n for n in range(1000, 3000) if passes("card", f"4111 1111 1111 {n}")][:60]
+    rows += [(100 + i, f"Charge my-card: 4111 1111 1111 {n} today") for i, n in enumerate(cards)]
+    unseen = {200: ("Please reach-me: ", "(555) 010-7777", "phone"), 201: ("Please reach-me: ", "555 010 7777", "phone"),
+              202: ("Please reach-me: (", "030 123.4567", "phone"), 203: ("Charge my-card: ", "4111 1111 1111 1112", "card")}
+    rows += [(i, f"{before}{number}. 12 more") for i, (before, number, _) in unseen.items()]
+    rows.append((204, "Please count 555 010 8888 sheep"))
+    got = {r.doc_id: r for r in find_personal_data(table(spark, rows)).collect()}
+    for i, (before, number, kind) in unseen.items():
+        assert (got[i].spans, got[i].n_learned) == (f"{kind}:{len(before)}:{len(before) + len(number)}", 1)
+    assert all(r.n_learned == 0 for i, r in got.items() if i not in unseen)
