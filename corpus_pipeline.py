@@ -12,7 +12,7 @@ from rinkgraph.llm.common import read, stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without recognisable language go."""
+    """Documents without recognisable language go; those that name none get the predicted one."""
     return language_id.keep_identified(docs)
 
 

@@ -134,12 +134,13 @@ def identify(docs: DataFrame, profiles: LanguageProfiles, text: str = "text") ->
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in a recognisable language, learned from those that name theirs; all columns stay.
 
-    A document goes if its text is null or has no letters.  If no document
+    A document without a language gets the predicted one.  A document goes if
+    its text is null or has no letters.  If no document
     names a language, every document with letters stays.
     """
     if not docs.where("lang is not null").isEmpty():
         named = identify(docs, learn_profiles(docs))
-        return named.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+        return named.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
     return docs.where(F.col("text").rlike(r"\p{L}"))
 
 

@@ -31,3 +31,11 @@ def test_filter_keeps_texts_with_letters(spark):
         assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [1, 2, 5]
         assert keep_identified(docs).columns == docs.columns
     assert keep_identified(table(spark, [])).count() == 0
+
+
+def test_filter_fills_missing_languages(spark):
+    rng = random.Random(5)
+    rows = [(i, text(rng, lang), lang) for i, lang in enumerate(sorted(SYLLABLES) * 10)]
+    rows += [(100 + i, text(rng, lang), None) for i, lang in enumerate(sorted(SYLLABLES))] + [(200, text(rng, "aa"), "bb")]
+    got = {r.doc_id: r.lang for r in keep_identified(table(spark, rows)).collect()}
+    assert [got[i] for i in (100, 101, 102)] == sorted(SYLLABLES) and got[200] == "bb"
