@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in training order; those of small sources come up to twice."""
+    """Documents mixed by source, in training order inside each file; those of small sources come up to twice."""
     return mixing.mix_documents(docs)
 
 

@@ -110,7 +110,12 @@ def mixture(docs: DataFrame, target_entropy: float | None = None, max_repeats: f
 
 
 def mix_documents(docs: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """The documents in training order, with all their columns; repeated draws are repeated rows."""
+    """The mixed documents with all their columns; repeated draws are repeated rows.
+
+    Written to files, each file holds a stretch of the training order.  Only the
+    order inside a file holds then, since Spark reads files by size and not by
+    name.  For the full order use ``mixture``, which returns block and slot.
+    """
     plan = mixture(docs, max_repeats=max_repeats)
     draws = plan.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("pass").alias("_pass"),
                         F.col("block").alias("_block"), F.col("slot").alias("_slot"))
