@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkgraph.llm.common import read, stage
+from rinkgraph.llm.common import read, stage, text_or_empty
 from rinkgraph.llm.components import components
 from rinkgraph.llm.marks import key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
@@ -56,8 +56,8 @@ def _prefixes(size: int, least: Fraction, order) -> object:
                     prefixes.append(front.view(np.int64))
                     profiles.append(np.bincount((own % U64(PROFILE)).astype(np.int64), minlength=PROFILE).astype(np.int32) if n else None)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int32()))], ["doc_id", "n", "digest", "prefix", "profile"])
+                    [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(profiles, pa.list_(pa.int32()))], ["doc_id", "text_hash", "n", "digest", "prefix", "profile"])
     return run
 
 
@@ -89,7 +89,7 @@ def _segments(size: int, order, asked) -> object:
 class NgramJoin:
     """The join over one table of texts.
 
-    ``documents`` has a row per document (doc_id, n, digest), and ``sets`` a
+    ``documents`` has a row per document (doc_id, text_hash, n, digest), and ``sets`` a
     row per distinct n-gram set (node, n, digest, one doc_id that has it, and
     its prefix).  Documents with equal sets are one node; they are linked by
     definition and never compared.
@@ -97,13 +97,13 @@ class NgramJoin:
 
     def __init__(self, docs: DataFrame, size: int, similarity: Fraction, doc_id: str = "doc_id", text: str = "text"):
         self.size, self.similarity = size, similarity
-        self.texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+        self.texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text_or_empty(text)).alias("text_hash"))
         rank = np.empty(1 << SKETCH_BITS, np.int32)
         rank[np.argsort(frequency_sketch(self.texts, lambda column: shingles(column, size)[0], SKETCH_BITS), kind="stable")] = np.arange(1 << SKETCH_BITS, dtype=np.int32)
         self.order = docs.sparkSession.sparkContext.broadcast(rank)
         found = stage(self.texts.mapInArrow(_prefixes(size, similarity, self.order),
-                                            "doc_id long, n long, digest binary, prefix array<long>, profile array<int>"), "ngram-prefixes")
-        self.documents = found.select("doc_id", "n", "digest")
+                                            "doc_id long, text_hash long, n long, digest binary, prefix array<long>, profile array<int>"), "ngram-prefixes")
+        self.documents = found.select("doc_id", "text_hash", "n", "digest")
         self.sets = stage(found.where("n > 0").dropDuplicates(["digest"])
                           .withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
 
@@ -189,6 +189,14 @@ class NgramJoin:
         return stage(able.join(still, "gram"), "live-lists")
 
 
+def _members(join: NgramJoin) -> DataFrame:
+    """Every document with its component, null for an empty set: doc_id, text_hash, n, component."""
+    nodes = join.sets.select("node", "digest").join(join.groups(), "node", "left").select(
+        F.col("digest").alias("of"), F.coalesce("component", "node").alias("component"))
+    return stage(join.documents.join(nodes, F.col("digest") == F.col("of"), "left").select(
+        "doc_id", "text_hash", "n", "component"), "ngram-members")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5), doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
@@ -199,19 +207,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fract
     that links reach.  A null or blank text has an empty set and links with
     nothing.  Repeated rows stay, and extra columns are ignored.
     """
-    join = NgramJoin(docs, size, similarity, doc_id, text)
-    nodes = join.sets.select("node", "digest").join(join.groups(), "node", "left").select(
-        F.col("digest").alias("of"), F.coalesce("component", "node").alias("component"))
-    members = stage(join.documents.join(nodes, F.col("digest") == F.col("of"), "left").select("doc_id", "n", "component"), "ngram-members")
+    members = _members(NgramJoin(docs, size, similarity, doc_id, text))
     first = stage(members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")), "ngram-components")
     return members.join(first, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Of each component of near duplicates the document with the smallest doc_id, with all columns."""
-    later = near_duplicates(docs, size, similarity).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Of each component of near duplicates the document with the smallest doc_id, with all columns.
+
+    Documents are told apart by id and text, so an id's other texts stay.  Rows
+    without an id come last, and rows that repeat the chosen one stay.
+    """
+    members = _members(NgramJoin(docs, size, similarity)).where("component is not null").select(
+        "component", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash").alias("place"))
+    first = members.groupBy("component").agg(F.min("place").alias("first"))
+    later = members.join(first, "component").where("place != first").select(
+        F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text_or_empty("text")) == F.col("_hash"))
+    return docs.join(later, same, "left_anti")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

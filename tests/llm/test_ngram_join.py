@@ -57,6 +57,13 @@ def test_one_document_of_a_group_stays(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_other_texts_of_an_id_stay(spark):
+    rng = random.Random(4)
+    text, other = sentence(rng, 200), sentence(rng, 50)
+    docs = table(spark, [(1, text), (2, text + " end"), (2, other), (None, text + " more"), (None, "else")])
+    assert {(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()} == {(1, text), (2, other), (None, "else")}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (300, 200), (200, 300)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()))
