@@ -347,8 +347,9 @@ def nationality_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.nationality_distribution(_merged(spark, tables_dir))
 
 
-def link_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.link_completeness(_merged(spark, tables_dir))
+def link_completeness(spark: SparkSession, tables_dir: str,
+                      fragments: tuple[str, ...] = ("gretzky", "lemieux", "orr")) -> DataFrame:
+    return analytics.link_completeness(_merged(spark, tables_dir), fragments)
 
 
 # ------------------------------------------------------------------ prediction

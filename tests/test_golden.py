@@ -25,6 +25,14 @@ def test_player_names_keep_suffix_and_missing_text(spark, tables):
     assert names == {"Ada Orr", "Léo Morris (C)", "nan Kim"}
 
 
+def test_link_completeness_takes_fragments(spark, tables):
+    linked = {r.name for r in C.link_completeness(spark, tables, ("",)).collect()}
+    assert linked
+    for name in linked:
+        assert name in {r.name for r in C.link_completeness(spark, tables, (name.lower(),)).collect()}
+    assert C.link_completeness(spark, tables, ("no such name",)).count() == 0
+
+
 def test_league_average_pools_names_sharing_a_node(spark, tables):
     assert rows(C.league_average_ppg(spark, tables)) == [
         ("NHL", 1.833), ("AHL", 0.5), ("Liga A", 0.15), ("Liga-A", 0.15)]
