@@ -27,7 +27,7 @@ WORDS, CLASSES = 16_384, 1024
 END, SYMBOLS = WORDS + CLASSES, WORDS + CLASSES + 1
 #: At most so many words can hold more than this fraction of all tokens; their counts go to every task.
 FREQUENT = 1 << 20
-#: Training cuts texts into stretches of this many tokens, each started afresh.
+#: Training cuts texts into stretches of this many tokens; each goes on from the last one's forward state.
 STRETCH = 256
 HELD_OUT = 2
 
@@ -101,20 +101,28 @@ class Model:
     emit: np.ndarray
 
 
-def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch's expected starts, moves and emissions of sequences (one per row, padded on the right)."""
+def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray, before: np.ndarray | None = None,
+                    after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch's expected starts, moves and emissions of sequences (one per row, padded on the right).
+
+    With ``before``, the forward states that the rows go on from, the rows have
+    no starts but a move to their first symbol.  ``after`` receives their last
+    forward states.
+    """
     rows, steps = symbols.shape
     states = len(model.start)
     valid = np.arange(steps)[:, None] < lengths
     seen = model.emit[symbols.T]
     seen[~valid] = 1.0
     forward, scale = np.empty((steps, rows, states)), np.empty((steps, rows, 1))
-    now = model.start * seen[0]
+    now = (model.start if before is None else before @ model.move) * seen[0]
     for t in range(steps):
         if t:
             now = forward[t - 1] @ model.move * seen[t]
         scale[t] = now.sum(axis=1, keepdims=True)
         np.divide(now, scale[t], out=forward[t])
+    if after is not None:
+        after[:] = forward[lengths - 1, np.arange(rows)]
     moves = np.zeros((states, states))
     back, posterior = np.ones((rows, states)), np.empty_like(forward)
     posterior[-1] = forward[-1]
@@ -123,10 +131,30 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> t
         moves += forward[t - 1].T @ (ahead * valid[t][:, None])
         back = ahead @ model.move.T
         np.multiply(forward[t - 1], back, out=posterior[t - 1])
+    if before is not None:
+        moves += before.T @ (seen[0] * back / scale[0])
     at = symbols.T[valid]
     weight = posterior[valid]
     emits = np.stack([np.bincount(at, weight[:, k], len(model.emit)) for k in range(states)], axis=1)
-    return posterior[0].sum(axis=0), moves * model.move, emits
+    return posterior[0].sum(axis=0) * (before is None), moves * model.move, emits
+
+
+def text_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The expected starts, moves and emissions of whole texts, flat and in this order, one stretch after the other."""
+    sums = np.zeros(model.start.size + model.move.size + model.emit.size)
+    states = np.empty((len(lengths), len(model.start)))
+    for done in range(0, int(lengths.max(initial=0)), STRETCH):
+        left = np.flatnonzero(lengths > done)
+        left = left[np.argsort(np.minimum(lengths[left] - done, STRETCH), kind="stable")]
+        for at in range(0, len(left), 512):
+            part = left[at:at + 512]
+            length = np.minimum(lengths[part] - done, STRETCH)
+            grid = starts[part][:, None] + done + np.arange(length.max())
+            after = np.empty((len(part), len(model.start)))
+            sums += np.concatenate([x.ravel() for x in expected_counts(
+                model, symbols[np.minimum(grid, len(symbols) - 1)], length, states[part] if done else None, after)])
+            states[part] = after
+    return sums
 
 
 def log10_likelihood(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -170,17 +198,7 @@ def train(coded: DataFrame, share: np.ndarray, states: int = STATES, iterations:
         def expect(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(sum(sizes))
             for batch in batches:
-                symbols, starts, lengths = _flat(batch.column("symbols"))
-                pieces = -(-lengths // STRETCH)
-                nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                begin = np.repeat(starts, pieces) + nth * STRETCH
-                length = np.minimum(np.repeat(lengths, pieces) - nth * STRETCH, STRETCH)
-                order = np.argsort(length, kind="stable")
-                for at in range(0, len(order), 512):
-                    part = order[at:at + 512]
-                    grid = begin[part][:, None] + np.arange(length[part].max())
-                    sums += np.concatenate([x.ravel() for x in expected_counts(
-                        current.value, symbols[np.minimum(grid, len(symbols) - 1)], length[part])])
+                sums += text_counts(current.value, *_flat(batch.column("symbols")))
             full = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(sums[full])], ["parameter", "value"])
 

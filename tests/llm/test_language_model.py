@@ -40,6 +40,20 @@ def test_expected_counts_add_up():
     assert emits.sum(axis=1) == pytest.approx([seen[i] for i in range(6)])
 
 
+def test_long_texts_start_once():
+    rng = np.random.default_rng(4)
+    model = lm.Model(np.array([0.9, 0.1]), np.array([[0.8, 0.2], [0.3, 0.7]]), rng.dirichlet(np.ones(6), 2).T)
+    lengths = np.array([3 * lm.STRETCH + 1, 5, lm.STRETCH, 2 * lm.STRETCH - 3])
+    symbols = rng.integers(0, 6, lengths.sum())
+    first = np.r_[0, np.cumsum(lengths)[:-1]]
+    starts, moves, emits = np.split(lm.text_counts(model, symbols, first, lengths), [2, 6])
+    assert starts.sum() == pytest.approx(4) and moves.sum() == pytest.approx(lengths.sum() - 4)
+    assert emits.reshape(6, 2).sum(axis=1) == pytest.approx(np.bincount(symbols, minlength=6))
+    whole = np.stack([np.resize(symbols[a:a + n], lengths.max()) for a, n in zip(first, lengths)])
+    exact = lm.expected_counts(model, whole, lengths)
+    assert starts == pytest.approx(exact[0], abs=1e-6) and moves == pytest.approx(exact[1].ravel(), rel=0.01)
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT", 50)  # so that the rare words' path is taken too
     monkeypatch.setattr(lm, "WORDS", 30)
