@@ -49,3 +49,21 @@ def running_totals(rows: DataFrame, group: list[str], part: str, amount: Column,
     before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return (rows.groupBy(*group, part).agg(F.sum(amount).alias("part_total"))
             .select(*group, part, F.coalesce(F.sum("part_total").over(before), F.lit(0)).alias(name)))
+
+
+def number_rows(rows: DataFrame, group: str, order: list[str], drop: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with position (from 0, in ``order``, nulls first) and size of their group; no task holds a whole group.
+
+    Rows are dealt out by ranges of group and order and numbered where they
+    lie; counts per range then tell where each range begins.  ``group`` must
+    not be null.  The result lies in the shared folder, without the columns of ``drop``.
+    """
+    keys = [group, *order]
+    lying = stage(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*drop)
+                  .withColumn("_at", F.monotonically_increasing_id()), "numbered").withColumn("_part", F.shiftright("_at", 33))
+    whole = Window.partitionBy(group)
+    starts = lying.groupBy(group, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        group, "_part", "_first", F.sum("_n").over(whole).alias("size"),
+        (F.sum("_n").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_before"))
+    return lying.join(starts, [group, "_part"]).withColumn(
+        "position", F.col("_at") - F.col("_first") + F.col("_before")).drop("_at", "_part", "_first", "_before")
