@@ -12,7 +12,6 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,11 @@ from tokenizers import Tokenizer
 from rinkgraph.llm.common import read
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded fragments a worker remembers; later ones are encoded again for each batch.  Frequent ones come early.
-REMEMBERED = 200_000
+#: Bytes that a task may use to remember encoded fragments, and the longest one it remembers.  Frequent ones come early;
+#: what doesn't fit any more is encoded again for each batch.
+REMEMBERED, LONGEST_REMEMBERED = 24_000_000, 64
+#: What a remembered fragment takes besides its own bytes and those of its ids.
+ENTRY = 170
 #: New fragments put into one call of the encoder.
 TOGETHER = 100
 
@@ -40,6 +42,8 @@ class FragmentCodec:
 
     def __init__(self, vocabulary: str):
         """``vocabulary`` is the JSON text."""
+        # A task has one core, and each thread of the encoder's own would hold on to memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -62,6 +66,7 @@ class FragmentCodec:
         safe = (kind[:, None] == 1) & blank | letter[:, None] & letter | digit[:, None] & digit
         self.cut = (safe & ~joined).ravel()
         self.known: dict[bytes, bytes] = {}
+        self.room = REMEMBERED
 
     def fragments(self, text: bytes) -> list[bytes]:
         """The text cut at every certain boundary."""
@@ -95,21 +100,19 @@ class FragmentCodec:
         cut = [self.fragments(t) if t else [] for t in texts]
         known = self.known
         found = self._encode_new(list({f for own in cut for f in own if f not in known}))
-        if len(known) < REMEMBERED:
-            known.update(found)
-            return [b"".join(map(known.__getitem__, own)) for own in cut]
-        return [b"".join([known[f] if f in known else found[f] for f in own]) for own in cut]
+        coded = [b"".join([known[f] if f in known else found[f] for f in own]) for own in cut]
+        if self.room > 0:
+            for fragment, ids in found.items():
+                if len(fragment) <= LONGEST_REMEMBERED and self.room > 0:
+                    known[fragment] = ids
+                    self.room -= len(fragment) + len(ids) + ENTRY
+        return coded
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.of_id.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(vocabulary: str) -> FragmentCodec:
-    return FragmentCodec(vocabulary)
-
-
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the text's token ids (binary, little-endian 32-bit) and the text decoded from them.
 
@@ -123,7 +126,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         raise ValueError("the new columns must not replace the text they are made from")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(broadcast.value)
+        codec = FragmentCodec(broadcast.value)  # one for each task: Spark keeps the worker, which must not keep this
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -147,7 +150,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(broadcast.value)
+        codec = FragmentCodec(broadcast.value)  # one for each task: Spark keeps the worker, which must not keep this
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
