@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +18,36 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+#: The folders staged in each open `short_lived` block.
+_open_blocks: list[list[str]] = []
+
+
+def stage(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     Later steps start from files that every executor can read, so a lost
-    executor costs one task and not the whole lineage.
+    executor costs one task and not the whole lineage.  A ``lasting`` table
+    outlives the innermost `short_lived` block.
     """
     path = f"{new_run_dir(df.sparkSession, label)}"
     df.write.parquet(path)
+    for block in _open_blocks[:len(_open_blocks) - lasting][-1:]:
+        block.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables staged inside the block when it ends, but for lasting ones."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

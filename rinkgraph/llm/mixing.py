@@ -116,12 +116,13 @@ def mix_documents(docs: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFram
     order inside a file holds then, since Spark reads files by size and not by
     name.  For the full order use ``mixture``, which returns block and slot.
     """
-    plan = mixture(docs, max_repeats=max_repeats)
-    draws = plan.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("pass").alias("_pass"),
-                        F.col("block").alias("_block"), F.col("slot").alias("_slot"))
+    # Plain columns that are never null, so that dropping repeats and joining need the texts shuffled only once.
+    key = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_no_id")]
+    draws = mixture(docs, max_repeats=max_repeats).select(
+        *key, F.col("text_hash").alias("_hash"), F.col("block").alias("_block"), F.col("slot").alias("_slot"))
     # Repeated rows with one id and text are as many draws already; each joins one copy.
-    copies = docs.withColumn("_text_hash", F.xxhash64(text_or_empty("text"))).dropDuplicates(["doc_id", "_text_hash"])
-    mixed = copies.join(draws, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    same = ["_id", "_no_id", "_hash"]
+    mixed = docs.select("*", *key, F.xxhash64(text_or_empty("text")).alias("_hash")).dropDuplicates(same).join(draws, same)
     return mixed.repartitionByRange("_block", "_slot").sortWithinPartitions("_block", "_slot").select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkgraph.llm.common import read, stage, text_or_empty
+from rinkgraph.llm.common import read, short_lived, stage, text_or_empty
 from rinkgraph.llm.components import components
 from rinkgraph.llm.marks import key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
@@ -219,11 +219,12 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, similarity: Fraction =
     Documents are told apart by id and text, so an id's other texts stay.  Rows
     without an id come last, and rows that repeat the chosen one stay.
     """
-    members = _members(NgramJoin(docs, size, similarity)).where("component is not null").select(
-        "component", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash").alias("place"))
-    first = members.groupBy("component").agg(F.min("place").alias("first"))
-    later = members.join(first, "component").where("place != first").select(
-        F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash")).distinct()
+    with short_lived(docs.sparkSession):
+        members = _members(NgramJoin(docs, size, similarity)).where("component is not null").select(
+            "component", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash").alias("place"))
+        first = members.groupBy("component").agg(F.min("place").alias("first"))
+        later = stage(members.join(first, "component").where("place != first").select(
+            F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash")).distinct(), "later-copies", lasting=True)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text_or_empty("text")) == F.col("_hash"))
     return docs.join(later, same, "left_anti")
 
