@@ -60,7 +60,7 @@ def to_integer_text(t: Column) -> Column:
     """Integer value of already-trimmed text, truncated toward zero, else NULL."""
     return (
         F.when(t.rlike(INTEGER), t.try_cast("bigint"))
-        .when(t.rlike(NUMBER), t.try_cast("double").try_cast("bigint"))
+        .when(t.rlike(NUMBER), t.try_cast("decimal(38,18)").try_cast("bigint"))
     )
 
 

@@ -35,6 +35,8 @@ GROUP = ("pid", "name", "birthDate", "nationality")
 COHORT_COLUMNS = GROUP + ("numSeasons", "maxPPG", "avgPPG", "totalGP", "maxGoals", "maxPoints", "ageAtCutoff",
                           "careerLength", "playedNHL", "nationalityEnc", "label")
 DEFAULT_CUTOFF = 2013
+FORECAST_CUTOFF = 2025
+COHORT_AGES = (25, 35)
 
 
 class CohortTooSmallError(ValueError):
@@ -140,15 +142,14 @@ def nationality_codes(df: DataFrame) -> DataFrame:
     return texts.join(before, "head").select("nationality", rank.cast("int").alias("nationalityEnc"))
 
 
-def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons: int = 2, ages=(25, 35),
-                         min_rows: int = 50, v: Vocabulary = DEFAULT_VOCAB, check: bool = True) -> DataFrame:
-    """The labelled cohort: career aggregates, derived features, league experience and label."""
+def career_feature_rows(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons: int = 2, v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
+    """Career aggregates, derived features, league experience and label of players of any age, with their last season."""
     agg = career_aggregates(g, cutoff, v).where(F.col("numSeasons") >= min_seasons)
     prefix = v.r("player_")
     flags = career_flags(g, cutoff, None, v).select(
         _local(F.col("player"), prefix).alias("pid"), F.col("playedNHL").alias("nhl"), F.col("label").alias("cont"))
     first, last = leading_int("firstSeason"), leading_int("lastSeason")
-    rows = (
+    return (
         agg.withColumn("nationality", F.coalesce("nationality", F.lit("Unknown")))
         .join(flags, "pid", "left")
         .select(
@@ -158,20 +159,40 @@ def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons
             (F.lit(cutoff) - leading_int("birthDate")).cast("bigint").alias("ageAtCutoff"),
             F.coalesce(last - first, F.lit(0)).cast("bigint").alias("careerLength"),
             F.coalesce("nhl", F.lit(0)).cast("int").alias("playedNHL"),
-            F.coalesce("cont", F.lit(0)).cast("int").alias("label"),
+            F.coalesce("cont", F.lit(0)).cast("int").alias("label"), "lastSeason",
         )
     )
-    codes = nationality_codes(rows)
-    table = (
-        rows.join(codes, "nationality")
-        .where(F.col("ageAtCutoff").between(ages[0], ages[1]))
-        .select(*COHORT_COLUMNS)
-    )
-    if check:
-        n = table.count()
-        if n < min_rows:
-            raise CohortTooSmallError(f"cohort has {n} rows, fewer than the {min_rows} needed to train")
-    return table
+
+
+def labelled_cohort(rows: DataFrame, ages: tuple[int, int] = COHORT_AGES) -> DataFrame:
+    """Feature rows of the asked ages with their nationality's code; the codes count players of all ages."""
+    return rows.join(nationality_codes(rows), "nationality").where(F.col("ageAtCutoff").between(*ages)).select(*COHORT_COLUMNS)
+
+
+def checked_cohort(cohort: DataFrame, min_rows: int = 50) -> DataFrame:
+    """The cohort, or an error if it is too small to train on."""
+    n = cohort.count()
+    if n < min_rows:
+        raise CohortTooSmallError(f"cohort has {n} rows, fewer than the {min_rows} needed to train")
+    return cohort
+
+
+def career_feature_table(g: DataFrame, cutoff: int = DEFAULT_CUTOFF, min_seasons: int = 2, ages=COHORT_AGES,
+                         min_rows: int = 50, v: Vocabulary = DEFAULT_VOCAB, check: bool = True) -> DataFrame:
+    """The labelled cohort: career aggregates, derived features, league experience and label."""
+    table = labelled_cohort(career_feature_rows(g, cutoff, min_seasons, v), ages)
+    return checked_cohort(table, min_rows) if check else table
+
+
+def active_players(rows: DataFrame, codes: DataFrame, cutoff: int, ages: tuple[int, int] = COHORT_AGES) -> DataFrame:
+    """Feature rows of players whose last season began in the year before ``cutoff``, ready to score.
+
+    ``codes`` are the nationality codes that the model was trained with; a
+    nationality it has not seen gets -1.
+    """
+    active = F.substring("lastSeason", 1, 4) == F.lit(str(cutoff - 1))
+    return rows.where(active & F.col("ageAtCutoff").between(*ages)).join(codes, "nationality", "left").select(
+        *GROUP, *(c for c in FEATURES if c != "nationalityEnc"), F.coalesce("nationalityEnc", F.lit(-1)).alias("nationalityEnc"))
 
 
 # ------------------------------------------------------------------ split
@@ -272,15 +293,16 @@ def train_classifier(train: DataFrame, trees: int = 200, depth: int = 8, seed: i
     return PipelineModel.load(path)
 
 
+def forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with prob_continue and predicted (prob > 0.5)."""
+    prob = vector_to_array(F.col("probability"))[1]
+    return model.transform(_feature_frame(rows)).select(*rows.columns, prob.alias("prob_continue")).withColumn(
+        "predicted", (F.col("prob_continue") > 0.5).cast("int"))
+
+
 def score_players(model: PipelineModel, test: DataFrame) -> DataFrame:
     """Test rows with prob_continue, predicted (prob > 0.5) and correct."""
-    scored = model.transform(_feature_frame(test))
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        *[c for c in test.columns if c != "split"],
-        prob.alias("prob_continue"),
-    ).withColumn("predicted", (F.col("prob_continue") > 0.5).cast("int")).withColumn(
-        "correct", (F.col("predicted") == F.col("label")).cast("int"))
+    return forecast(model, test.drop("split")).withColumn("correct", (F.col("predicted") == F.col("label")).cast("int"))
 
 
 def feature_importance(model: PipelineModel, spark) -> DataFrame:

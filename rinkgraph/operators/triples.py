@@ -206,6 +206,13 @@ def membership_triples(matches: DataFrame, v: Vocabulary = DEFAULT_VOCAB) -> Dat
     )
 
 
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Triples of exactly one of two graphs, with change 'removed' (only in ``old``) or 'added' (only in ``new``)."""
+    both = old.select(*rdf.TRIPLE_COLUMNS, F.lit(1).alias("side")).unionByName(new.select(*rdf.TRIPLE_COLUMNS, F.lit(2).alias("side")))
+    return both.groupBy(*rdf.TRIPLE_COLUMNS).agg(F.bit_or("side").alias("side")).where("side < 3").select(
+        *rdf.TRIPLE_COLUMNS, F.when(F.col("side") == 1, "removed").otherwise("added").alias("change"))
+
+
 # Reference SQL (DuckDB, over the raw tables as views) of the graph mappings,
 # with the default namespaces.  Numbers are written in the same canonical text.
 _RES, _ONT = DEFAULT_VOCAB.res, DEFAULT_VOCAB.ont

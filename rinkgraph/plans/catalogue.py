@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.functions.text import present
-from rinkgraph.operators import analytics, careers, extract, linking, predict, profiles, triples
-from rinkgraph.plans.workspace import workspace_for
+from rinkgraph.operators import analytics, careers, extract, identities, linking, predict, profiles, serving, triples, validation
+from rinkgraph.plans.workspace import Workspace, workspace_for
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
 from rinkgraph.sources import pages as pg
-from rinkgraph.sources.raw import read_table
+from rinkgraph.sources.exports import column_profile
+from rinkgraph.sources.raw import read_export, read_table
 from rinkgraph.sources.reports import write_report
 from rinkgraph.sources.turtle import write_turtle
 from rinkgraph.streaming import jobs as streams
@@ -178,9 +179,8 @@ def build_entity_cache_from_pages(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def refresh_entity_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws = workspace_for(spark, tables_dir)
-    store = ec.EntityCacheStore(spark, ws.stage_path("refreshed_entity_cache"))
-    return ec.refresh(store, _entities(spark, tables_dir), ws.entities_from_pages)
+    """Renew the cached entities from the saved result pages; later linking reads the renewed cache."""
+    return workspace_for(spark, tables_dir).refreshed.entities
 
 
 def coverage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +251,41 @@ def enrich_player_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
         "players", "by_id", "by_name", "high", "medium", "low", "unmatched")
 
 
+def refresh_enrichment_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renew the entity cache, relink the players, rewrite the merged graph and return every enrichment triple that changed."""
+    ws = workspace_for(spark, tables_dir)
+    ws.refreshed.merged_graph  # written on first use
+    return triples.graph_changes(ws.enrichment_graph, ws.refreshed.enrichment_graph)
+
+
+def resolve_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player ids and entities that describe the same person, as clusters over any number of links."""
+    ws = workspace_for(spark, tables_dir)
+    links = identities.identity_links(ws.players, ws.raw("player_dim"), ws.entities)
+    return identities.resolve_identities(links, ws.materialize)
+
+
+def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one record per player with names, links, stints and career figures, for look-ups."""
+    ws = workspace_for(spark, tables_dir)
+    return ws.materialize(serving.player_profiles(ws.merged_graph, ws.vocab), "player_profiles")
+
+
+def validate_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node of the merged graph that breaks a rule of the graph model."""
+    ws = workspace_for(spark, tables_dir)
+    return validation.validate_graph(ws.merged_graph, ws.vocab)
+
+
+def ingest_csv_exports(spark: SparkSession, player_export: str, season_export: str) -> DataFrame:
+    """Load both CSV exports into typed tables, log rejected rows, and return what each column holds."""
+    ws = Workspace(spark, inputs={"player_dim": player_export, "player_stats": season_export})
+    exports = {name: read_export(spark, ws.path(name)) for name in ("player_dim", "player_stats")}
+    for records, counts in ((ws.players, ws.player_obs), (ws.seasons, ws.season_obs)):
+        log.info("typed columns %s; %s", records.columns, counts.get)
+    return column_profile(exports["player_dim"], "player_dim").union(column_profile(exports["player_stats"], "player_stats"))
+
+
 # ------------------------------------------------------------------ profiles
 
 def league_slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,6 +444,14 @@ def predict_career_continuation(spark: SparkSession, tables_dir: str) -> DataFra
     return out.orderBy(F.col("prob_continue").desc(), "name")
 
 
+def forecast_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether today's active players continue: forecasts written as CSV, most likely first, and returned."""
+    ws = workspace_for(spark, tables_dir)
+    found = ws.forecasts()
+    write_report(found, ws.attempt_path("forecasts_csv"), [F.col("prob_continue").desc(), "name"])
+    return found
+
+
 # ------------------------------------------------------------------ streaming
 
 def stream_stats_to_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,9 @@ class Workspace:
 
     @cached_property
     def entities(self) -> DataFrame:
-        """Typed entity records: the saved cache if present, else built from the knowledge base."""
+        """Typed entity records: the cache saved in ``cache_dir`` or given as a table, else built from the knowledge base."""
+        if self.cache_dir and self.entity_store.exists():
+            return self.entity_store.load()
         if self.has("entity_cache"):
             return ec.entity_records(self.raw("entity_cache"))
         if self.entity_store.exists():
@@ -179,11 +181,31 @@ class Workspace:
         new = enr.join(overlap, cond, "left_anti")
         return self.written_graph(base.unionByName(new), "merged_graph")
 
+    @cached_property
+    def refreshed(self) -> Workspace:
+        """The same inputs linked against the entity cache as renewed from the saved result pages.
+
+        The renewed records become the current snapshot of ``cache_dir``, which
+        later runs read; without one they stay with this run.
+        """
+        folder = self.cache_dir or self.stage_path("refreshed_entity_cache")
+        ec.refresh(ec.EntityCacheStore(self.spark, folder), self.entities, self.entities_from_pages)
+        later = Workspace(self.spark, self.tables_dir, inputs=self.inputs, vocab=self.vocab, kb=self.kb, fuzzy=self.fuzzy, cache_dir=folder)
+        # What doesn't depend on entities is the same in both.
+        shared = ("players", "seasons", "entities_from_pages", *(["base_graph"] if self.has("player_stats") else []))
+        vars(later).update({name: getattr(self, name) for name in shared if name != "seasons" or self.has("player_stats")})
+        return later
+
     # ------------------------------------------------------------ prediction
+    @cached_property
+    def feature_rows(self) -> DataFrame:
+        """Features and label of all players at the training cutoff, written before anything reads them twice."""
+        return self.materialize(predict.career_feature_rows(self.base_graph), "feature_rows")
+
     @cached_property
     def cohort(self) -> DataFrame:
         """The labelled cohort with its train/test split, materialized once."""
-        table = predict.career_feature_table(self.base_graph)
+        table = predict.checked_cohort(self.materialize(predict.labelled_cohort(self.feature_rows), "labelled_cohort"))
         return self.materialize(predict.stratified_split(table), "cohort")
 
     @cached_property
@@ -192,6 +214,13 @@ class Workspace:
         path = self.attempt_path("model")
         return predict.train_classifier(self.cohort.where(F.col("split") == "train"), path=path)
 
+    def forecasts(self, cutoff: int = predict.FORECAST_CUTOFF) -> DataFrame:
+        """Players active in the year before ``cutoff``, scored by a model of the whole labelled cohort."""
+        model = predict.train_classifier(self.cohort, path=self.attempt_path("forecast_model"))
+        rows = self.materialize(predict.career_feature_rows(self.base_graph, cutoff), "forecast_rows")
+        active = predict.active_players(rows, predict.nationality_codes(self.feature_rows), cutoff)
+        return self.materialize(predict.forecast(model, active).drop("nationalityEnc"), "forecasts")
+
     @cached_property
     def scored(self) -> DataFrame:
         """Scored test rows, materialized so every report reads the same predictions."""

@@ -31,20 +31,29 @@ class MissingInputError(FileNotFoundError):
     """An input table that a job needs is absent."""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one raw table as text columns; CSV by extension, else Parquet."""
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read one raw table as text columns, named as in the file; CSV by extension, else Parquet.
+
+    Quoted CSV cells may hold line breaks, so Spark reads each CSV file in one
+    task: large exports should come as a folder of files.  In files whose lines
+    end with CR LF, such a break inside a cell becomes LF.
+    """
     try:
         if path.lower().endswith((".csv", ".csv.gz")):
-            df = (
+            return (
                 spark.read.option("header", True).option("encoding", "ISO-8859-1")
-                .option("escape", '"').option("inferSchema", False).csv(path)
+                .option("escape", '"').option("multiLine", True).option("inferSchema", False).csv(path)
             )
-        else:
-            df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingInputError(f"input table not found: {path}") from exc
         raise
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read one raw table as text columns under their usual names."""
+    df = read_export(spark, path)
     for old, new in COLUMN_ALIASES.items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
