@@ -20,6 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,6 +306,27 @@ def score_players(model: PipelineModel, test: DataFrame) -> DataFrame:
     return forecast(model, test.drop("split")).withColumn("correct", (F.col("predicted") == F.col("label")).cast("int"))
 
 
+def calibrated(held_out: DataFrame, scored: DataFrame) -> DataFrame:
+    """Both tables' rows with ``calibrated``, and part 'calibration' or 'test'.
+
+    Isotonic regression of label on prob_continue over ``held_out`` alone: the
+    non-decreasing steps closest to what happened.  Rows of ``scored`` get the
+    value of their probability, or one between those of its neighbours.
+    """
+    columns = [*GROUP, "label", "prob_continue"]
+    steps = IsotonicRegression(featuresCol="prob_continue", labelCol="label_d", predictionCol="calibrated").fit(
+        held_out.withColumn("label_d", F.col("label").cast("double")))
+    rows = held_out.select(*columns, F.lit("calibration").alias("part")).unionByName(scored.select(*columns, F.lit("test").alias("part")))
+    return steps.transform(rows).select(*GROUP, "part", "label", "prob_continue", "calibrated")
+
+
+def reliability(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """Per tenth of the probability scale, before and after calibration: rows, mean probability, and share that continued."""
+    both = F.array(*(F.struct(F.lit(name).alias("probability"), F.col(name).alias("value")) for name in ("prob_continue", "calibrated")))
+    return rows.select("label", F.inline(both)).groupBy("probability", F.least(F.floor(F.col("value") * bins), F.lit(bins - 1)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("value").alias("expected"), F.avg("label").alias("continued"))
+
+
 def feature_importance(model: PipelineModel, spark) -> DataFrame:
     """The ten features ranked by impurity importance (ties by name)."""
     forest = model.stages[-1]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.functions.text import present
-from rinkgraph.operators import analytics, careers, extract, identities, linking, predict, profiles, serving, triples, validation
+from rinkgraph.operators import analytics, careers, extract, identities, linking, match_weights, predict, profiles, serving, triples, validation
 from rinkgraph.plans.workspace import Workspace, workspace_for
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
@@ -265,6 +265,14 @@ def resolve_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identities.resolve_identities(links, ws.materialize)
 
 
+def link_entities_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link by probabilities estimated from the data, write the estimated rates, and show the fixed grades beside them."""
+    ws = workspace_for(spark, tables_dir)
+    pairs = ws.materialize(match_weights.compared_pairs(ws.players, ws.raw("player_dim"), ws.entities), "compared_pairs")
+    weights = ws.materialize(match_weights.estimate(pairs), "match_weights")
+    return match_weights.link_by_weights(pairs, weights)
+
+
 def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one record per player with names, links, stints and career figures, for look-ups."""
     ws = workspace_for(spark, tables_dir)
@@ -320,6 +328,16 @@ def league_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return careers.league_transitions(_seasons(spark, tables_dir))
 
 
+def career_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many careers outlast each number of years, by league of debut."""
+    return careers.career_survival(_seasons(spark, tables_dir))
+
+
+def team_mates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked players who were at the same club at the same time, and when."""
+    return careers.team_mates(workspace_for(spark, tables_dir).matches)
+
+
 def stint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return careers.stint_coverage(_seasons(spark, tables_dir), workspace_for(spark, tables_dir).matches)
 
@@ -452,6 +470,13 @@ def forecast_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def calibrate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the probabilities on held-out players, and write how reliable those of the test rows are before and after."""
+    ws = workspace_for(spark, tables_dir)
+    write_report(predict.reliability(ws.calibrated.where("part = 'test'")), ws.attempt_path("reliability_csv"), ["probability", "bin"])
+    return ws.calibrated
+
+
 # ------------------------------------------------------------------ streaming
 
 def stream_stats_to_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,6 +221,15 @@ class Workspace:
         active = predict.active_players(rows, predict.nationality_codes(self.feature_rows), cutoff)
         return self.materialize(predict.forecast(model, active).drop("nationalityEnc"), "forecasts")
 
+    @cached_property
+    def calibrated(self) -> DataFrame:
+        """Held-out and test rows with their probabilities before and after calibration."""
+        parts = self.materialize(predict.stratified_split(self.cohort.where("split = 'train'").drop("split")), "calibration_split")
+        model = predict.train_classifier(parts.where("split = 'train'"), path=self.attempt_path("calibrated_model"))
+        held_out, test = (self.materialize(predict.score_players(model, rows.where("split = 'test'")), name)
+                          for rows, name in ((parts, "held_out"), (self.cohort, "test_rows")))
+        return self.materialize(predict.calibrated(held_out, test), "calibrated")
+
     @cached_property
     def scored(self) -> DataFrame:
         """Scored test rows, materialized so every report reads the same predictions."""

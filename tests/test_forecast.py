@@ -52,3 +52,24 @@ def test_top_predictions_and_surprises(ws):
     wrong = predict.surprises(ws.scored).collect()
     missed = [r.prob_continue for r in best if r.predicted != r.label]
     assert wrong and [r.prob_continue for r in wrong] == missed[:len(wrong)]
+
+
+def test_calibration_is_the_closest_rising_function(ws):
+    rows = ws.calibrated.collect()
+    held = sorted((r for r in rows if r.part == "calibration"), key=lambda r: r.prob_continue)
+    # Pool neighbours as long as a later group's mean label is not above the one before.
+    pools = []
+    for r in held:
+        pools.append([r.label, 1, {r.prob_continue}])
+        while len(pools) > 1 and (pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1] or pools[-2][2] & pools[-1][2]):
+            total, n, probabilities = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, pools[-1][2] | probabilities]
+    wanted = {p: total / n for total, n, probabilities in pools for p in probabilities}
+    assert all(abs(r.calibrated - wanted[r.prob_continue]) < 1e-9 for r in held)
+    test = [r for r in rows if r.part == "test"]
+    assert {tuple(r[:4]) for r in test} == {tuple(r) for r in ws.cohort.where("split = 'test'").select(*predict.GROUP).collect()}
+    for r in test:
+        below = max((p for p in wanted if p <= r.prob_continue), default=min(wanted))
+        above = min((p for p in wanted if p >= r.prob_continue), default=max(wanted))
+        assert wanted[below] - 1e-9 <= r.calibrated <= wanted[above] + 1e-9
+    assert sum(r.rows for r in predict.reliability(ws.calibrated.where("part = 'test'")).collect()) == 2 * len(test)
