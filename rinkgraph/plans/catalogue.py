@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkgraph.functions.text import present
-from rinkgraph.operators import analytics, careers, extract, identities, linking, match_weights, predict, profiles, serving, triples, validation
+from rinkgraph.operators import analytics, careers, extract, identities, linking, match_weights, name_search, predict, profiles, serving, triples, validation
 from rinkgraph.plans.workspace import Workspace, workspace_for
 from rinkgraph.session import new_run_dir
 from rinkgraph.sources import entity_cache as ec
@@ -273,6 +273,12 @@ def link_entities_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_weights.link_by_weights(pairs, weights)
 
 
+def link_undated_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely entities, by name alone, of players whom the comparison of birth dates leaves out."""
+    ws = workspace_for(spark, tables_dir)
+    return name_search.link_undated_players(ws.raw("player_dim"), ws.matches, ws.entities)
+
+
 def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one record per player with names, links, stints and career figures, for look-ups."""
     ws = workspace_for(spark, tables_dir)
