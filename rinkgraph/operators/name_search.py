@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rinkgraph.functions.names import fold, player_name_key
 from rinkgraph.functions.similarity import sorted_token_ratio, token_sort
 from rinkgraph.functions.text import present, standard_date, to_integer
+from rinkgraph.operators.identities import Stage
 from rinkgraph.operators.linking import country_agreement, expand_nationalities, salted_join
 
 #: Below this similarity two names need not share any of the pairs looked at.
@@ -26,12 +27,13 @@ def letter_pairs(name: str) -> Column:
     return F.transform(pairs, lambda x, i: F.concat(x, F.size(F.filter(F.slice(pairs, F.lit(1), i), lambda y: y == x)).cast("string")))
 
 
-def similar_names(names: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+def similar_names(names: DataFrame, others: DataFrame, threshold: float, stage: Stage) -> DataFrame:
     """(name, other, name_score) of names at least as similar as ``threshold``, if either one is undated.
 
     Both tables have distinct ``name`` and ``undated``.  For a similarity of t,
     at most 2 (1 - t) / t letters of a name's length are inserted or deleted,
-    and each of them changes two letter pairs.
+    and each of them changes two letter pairs.  ``stage`` writes an intermediate
+    table that is read several times.
     """
     if threshold < LOWEST_THRESHOLD:
         raise ValueError(f"the threshold must be at least {LOWEST_THRESHOLD}")
@@ -40,8 +42,8 @@ def similar_names(names: DataFrame, others: DataFrame, threshold: float) -> Data
     pairs = both.select("name", F.length("sorted").alias("length"), F.explode(letter_pairs("sorted")).alias("pair"))
     common = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     changed = F.floor(F.col("length") * (2 * (1 - share) / share) + 1e-9)
-    fronts = pairs.join(common, "pair").groupBy("name", "length").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("all")).select(
-        "name", "length", F.explode(F.slice("all", F.lit(1), (2 * changed + 1).cast("int"))).alias("x")).select("name", "length", F.col("x.pair").alias("pair"))
+    fronts = stage(pairs.join(common, "pair").groupBy("name", "length").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("all")).select(
+        "name", "length", F.explode(F.slice("all", F.lit(1), (2 * changed + 1).cast("int"))).alias("x")).select("name", "length", F.col("x.pair").alias("pair")), "name_fronts")
     left = fronts.join(names, "name").select("pair", "name", "length", "undated")
     right = fronts.join(others, "name").select("pair", F.col("name").alias("other"), F.col("length").alias("other_length"), F.col("undated").alias("other_undated"))
     near = 2 * F.least("length", "other_length") >= share * (F.col("length") + F.col("other_length")) - 1e-9
@@ -49,7 +51,7 @@ def similar_names(names: DataFrame, others: DataFrame, threshold: float) -> Data
     return met.withColumn("name_score", sorted_token_ratio("name", "other")).where(F.col("name_score") >= threshold)
 
 
-def link_undated_players(raw_players: DataFrame, matched: DataFrame, entities: DataFrame, threshold: float = 95.0) -> DataFrame:
+def link_undated_players(raw_players: DataFrame, matched: DataFrame, entities: DataFrame, stage: Stage, threshold: float = 95.0) -> DataFrame:
     """Unmatched players and entities with similar names, of which one has no birth date: player_id, wikidata_uri, name_score, agrees."""
     records = raw_players.select(
         to_integer("PLAYER_ID").alias("player_id"), player_name_key(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("name"),
@@ -61,8 +63,8 @@ def link_undated_players(raw_players: DataFrame, matched: DataFrame, entities: D
     named = entities.select("wikidata_uri", F.col("birthdate").isNull().alias("other_undated"), F.explode(every).alias("name")).select(
         "wikidata_uri", "other_undated", fold("name").alias("other")).where("other != ''").distinct()
     scored = similar_names(players.groupBy("name").agg(F.max("undated").alias("undated")),
-                           named.groupBy(F.col("other").alias("name")).agg(F.max("other_undated").alias("undated")), threshold)
-    found = scored.join(players, "name").join(named, "other").where("undated or other_undated").groupBy("player_id", "wikidata_uri").agg(
-        F.max("name_score").alias("name_score"))
+                           named.groupBy(F.col("other").alias("name")).agg(F.max("other_undated").alias("undated")), threshold, stage)
+    found = stage(scored.join(players, "name").join(named, "other").where("undated or other_undated").groupBy("player_id", "wikidata_uri").agg(
+        F.max("name_score").alias("name_score")), "undated_matches")
     agreement = country_agreement(found, expand_nationalities(raw_players), entities)
     return found.join(agreement, ["player_id", "wikidata_uri"])

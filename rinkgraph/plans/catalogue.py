@@ -276,7 +276,7 @@ def link_entities_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_undated_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likely entities, by name alone, of players whom the comparison of birth dates leaves out."""
     ws = workspace_for(spark, tables_dir)
-    return name_search.link_undated_players(ws.raw("player_dim"), ws.matches, ws.entities)
+    return name_search.link_undated_players(ws.raw("player_dim"), ws.matches, ws.entities, ws.materialize)
 
 
 def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
