@@ -39,14 +39,16 @@ def similar_names(names: DataFrame, others: DataFrame, threshold: float, stage:
         raise ValueError(f"the threshold must be at least {LOWEST_THRESHOLD}")
     share = threshold / 100
     both = names.select("name").union(others.select("name")).distinct().withColumn("sorted", token_sort("name"))
-    pairs = both.select("name", F.length("sorted").alias("length"), F.explode(letter_pairs("sorted")).alias("pair"))
+    pairs = both.select("name", "sorted", F.length("sorted").alias("length"), F.explode(letter_pairs("sorted")).alias("pair"))
     common = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     changed = F.floor(F.col("length") * (2 * (1 - share) / share) + 1e-9)
-    fronts = stage(pairs.join(common, "pair").groupBy("name", "length").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("all")).select(
-        "name", "length", F.explode(F.slice("all", F.lit(1), (2 * changed + 1).cast("int"))).alias("x")).select("name", "length", F.col("x.pair").alias("pair")), "name_fronts")
-    left = fronts.join(names, "name").select("pair", "name", "length", "undated")
-    right = fronts.join(others, "name").select("pair", F.col("name").alias("other"), F.col("length").alias("other_length"), F.col("undated").alias("other_undated"))
-    near = 2 * F.least("length", "other_length") >= share * (F.col("length") + F.col("other_length")) - 1e-9
+    fronts = stage(pairs.join(common, "pair").groupBy("name", "sorted", "length").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("all")).select(
+        "name", "sorted", "length", F.explode(F.slice("all", F.lit(1), (2 * changed + 1).cast("int"))).alias("x")).select("name", "sorted", "length", F.col("x.pair").alias("pair")), "name_fronts")
+    left = fronts.join(names, "name").select("pair", "name", "sorted", "length", "undated")
+    right = fronts.join(others, "name").select("pair", F.col("name").alias("other"), F.col("sorted").alias("other_sorted"), F.col("length").alias("other_length"), F.col("undated").alias("other_undated"))
+    # An edit distance, which replaces letters too, is never above the number of letters inserted or deleted.
+    allowed = f"cast({1 - share} * (length + other_length) + 1e-9 as int)"
+    near = F.expr(f"abs(length - other_length) <= {allowed} and levenshtein(sorted, other_sorted, {allowed}) >= 0")
     met = salted_join(left, right, "pair").where((F.col("undated") | F.col("other_undated")) & near).select("name", "other").distinct()
     return met.withColumn("name_score", sorted_token_ratio("name", "other")).where(F.col("name_score") >= threshold)
 
