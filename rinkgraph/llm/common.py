@@ -22,6 +22,18 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 _open_blocks: list[list[str]] = []
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of a query run inside the block go when the query ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def stage(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
@@ -30,7 +42,8 @@ def stage(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     outlives the innermost `short_lived` block.
     """
     path = f"{new_run_dir(df.sparkSession, label)}"
-    df.write.parquet(path)
+    with passing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     for block in _open_blocks[:len(_open_blocks) - lasting][-1:]:
         block.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

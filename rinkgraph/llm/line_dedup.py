@@ -11,19 +11,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkgraph.llm.common import read, stage, text_or_empty
+from rinkgraph.llm.common import read, short_lived, stage, text_or_empty
 from rinkgraph.llm.marks import BUCKETS, key_bucket, taken_buckets
 from rinkgraph.llm.sketch import bucket, frequency_sketch
 from rinkgraph.llm.words import U64, column_bytes, word_spans, words
 
 SIMILARITY = Fraction(4, 5)
 SKETCH_BITS = 24
+PARTS = 2
 
 
 def _digest(words_: np.ndarray) -> bytes:
@@ -125,48 +127,60 @@ def repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFr
     p, q = similarity.numerator, similarity.denominator
     sc = docs.sparkSession.sparkContext
     sketch = sc.broadcast(frequency_sketch(docs, lambda column: words(column)[0], SKETCH_BITS))
-    lines = stage(docs.select("doc_id", "text_hash", "text").mapInArrow(
-        _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, n int, single int, parity long, front array<int>"), "lines")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
-    # One row for each distinct set of words, with the place where it comes first; nodes ascend with the places.
-    sets = stage(lines.groupBy("digest").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("n", "single", "parity", "front")).alias("set"),
-    ).select("digest", "first", "copies", "set.*").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "line-sets")
-
-    def allowed(overlap: Column, a: Column, b: Column) -> Column:
-        """Whether an overlap bound still allows the similarity."""
-        return (p + q) * overlap >= p * (a + b)
-
-    postings = sets.select("node", "n", "single", "parity", F.posexplode("front").alias("at", "word")).select(
-        "word", "node", "n", "parity", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
-    possible = allowed(F.least("a.left", "b.left"), F.col("a.n"), F.col("b.n")) & (
-        (p + q) * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (q - p) * (F.col("a.n") + F.col("b.n")))
-
-    def later(earlier: DataFrame, lines_: DataFrame) -> DataFrame:
-        """The nodes of ``lines_`` that match one of ``earlier``, both given as postings."""
-        pairs = stage(earlier.alias("a").join(lines_.alias("b"), F.col("a.word") == F.col("b.word")).where(
-            (F.col("a.node") < F.col("b.node")) & possible).select(F.col("a.node").alias("other"), F.col("b.node").alias("node")).distinct(), "line-pairs")
-        asked = stage(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(
-            sets.select("node", "digest", "first"), "node"), "asked-lines")
-        asked_docs = sc.broadcast(taken_buckets(asked.select(key_bucket("first.doc_id", "first.text_hash"))))
-        asked_lines = sc.broadcast(taken_buckets(asked.select(_bucket_of("digest"))))
-        full = stage(docs.select("text", key_bucket("doc_id", "text_hash").alias("bucket")).mapInArrow(
-            _asked_sets(sketch, asked_docs, asked_lines), "digest binary, words array<long>")
-            .join(asked, "digest").dropDuplicates(["node"]).select("node", "words"), "asked-words")
-        other = full.select(F.col("node").alias("other"), F.col("words").alias("other_words"))
-        return stage(pairs.join(full, "node").join(other, "other").where(
-            allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words")))
-            .select("node").distinct(), "late-lines")
-
-    # One earlier match is enough.  Most lines of a large group match the first line that has their word,
-    # so only the others are compared with every earlier line.
-    heads = postings.groupBy("word").agg(F.min(F.struct("node", "n", "parity", "left")).alias("head")).select("word", "head.*")
-    soon = later(heads, postings)
-    late = soon.union(later(postings, postings.join(soon, "node", "left_anti"))).withColumn("late", F.lit(True))
-    marked = stage(sets.select("node", "digest", "first", "copies").join(late, "node", "left").where("late or copies > 1")
-                   .select("digest", "first", "late"), "marked-lines")
-    return lines.select("digest", place.alias("place")).join(marked, "digest").where(
-        F.col("late") | (F.col("place") != F.col("first"))).select("place.doc_id", "place.text_hash", "place.line")
+    with short_lived(docs.sparkSession):
+        lines = stage(docs.select("doc_id", "text_hash", "text").mapInArrow(
+            _lines(sketch, similarity), "doc_id long, text_hash long, line int, digest binary, n int, single int, parity long, front array<int>"), "lines")
+        place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
+        # One row for each distinct set of words, with the place where it comes first.
+        sets = stage(lines.groupBy("digest").agg(
+            F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("n", "single", "parity", "front")).alias("set"),
+        ).select("digest", "first", "copies", "set.*").withColumn("node", F.monotonically_increasing_id()), "line-sets")
+
+        def allowed(overlap: Column, a: Column, b: Column) -> Column:
+            """Whether an overlap bound still allows the similarity."""
+            return (p + q) * overlap >= p * (a + b)
+
+        def postings(some: DataFrame) -> DataFrame:
+            """A row for each first word of a set; ``born`` is its document, with those without an id last."""
+            return some.select("node", "n", "single", "parity", F.coalesce("first.doc_id", F.lit(2**63 - 1)).alias("born"),
+                               F.posexplode("front").alias("at", "word")).select(
+                "word", "born", "node", "n", "parity", (F.col("n") - F.col("single") - F.col("at")).alias("left"))
+
+        possible = (F.col("a.born") <= F.col("b.born")) & (F.col("a.node") != F.col("b.node")) & allowed(
+            F.least("a.left", "b.left"), F.col("a.n"), F.col("b.n")) & (
+            (p + q) * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (q - p) * (F.col("a.n") + F.col("b.n")))
+
+        def later(earlier: DataFrame, some: DataFrame) -> DataFrame:
+            """The nodes of ``some`` that match an earlier one of ``earlier``, both given as postings."""
+            with short_lived(docs.sparkSession):
+                # A part of the words at a time, so that only that part's postings lie on disk.
+                found = [stage(earlier.where(part).alias("a").join(some.where(part).alias("b"), F.col("a.word") == F.col("b.word")).where(
+                    possible).select(F.col("a.node").alias("other"), F.col("b.node").alias("node")).distinct(), "line-pairs")
+                    for part in (F.pmod("word", F.lit(PARTS)) == i for i in range(PARTS))]
+                pairs = stage(reduce(DataFrame.union, found).distinct(), "line-pairs")
+                asked = stage(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(
+                    sets.select("node", "digest", "first"), "node"), "asked-lines")
+                asked_docs = sc.broadcast(taken_buckets(asked.select(key_bucket("first.doc_id", "first.text_hash"))))
+                asked_lines = sc.broadcast(taken_buckets(asked.select(_bucket_of("digest"))))
+                full = stage(docs.select("text", key_bucket("doc_id", "text_hash").alias("bucket")).mapInArrow(
+                    _asked_sets(sketch, asked_docs, asked_lines), "digest binary, words array<long>")
+                    .join(asked, "digest").dropDuplicates(["node"]).select("node", "first", "words"), "asked-words")
+                other = full.select(*(F.col(c).alias(f"other_{c}") for c in full.columns)).withColumnRenamed("other_node", "other")
+                return stage(pairs.join(full, "node").join(other, "other").where(F.col("other_first") < F.col("first")).where(
+                    allowed(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words")))
+                    .select("node").distinct(), "late-lines", lasting=True)
+
+        # One earlier match is enough.  Most lines of a large group match the first line that has their word,
+        # so only the others are compared with every earlier line.
+        every = postings(sets)
+        heads = stage(every.groupBy("word").agg(F.min("born").alias("born"), F.count(F.lit(1)).alias("sets"), *(
+            F.min_by(c, "born").alias(c) for c in ("node", "n", "parity", "left"))).where("sets > 1").drop("sets"), "first-with-word")
+        soon = later(heads.hint("shuffle_hash"), every)
+        late = soon.union(later(every, postings(sets.join(soon, "node", "left_anti")))).withColumn("late", F.lit(True))
+        marked = stage(sets.select("node", "digest", "first", "copies").join(late, "node", "left").where("late or copies > 1")
+                       .select("digest", "first", "late"), "marked-lines")
+        return stage(lines.select("digest", place.alias("place")).join(marked, "digest").where(
+            F.col("late") | (F.col("place") != F.col("first"))).select("place.doc_id", "place.text_hash", "place.line"), "repeated-lines", lasting=True)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: Fraction = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkgraph.llm.common import passing_shuffles
+
 BUCKETS = 1 << 22
 
 
@@ -21,5 +23,6 @@ def key_bucket(*columns: str) -> Column:
 def taken_buckets(buckets: DataFrame) -> np.ndarray:
     """Which buckets occur in a one-column table; at most BUCKETS rows reach the driver."""
     taken = np.zeros(BUCKETS, bool)
-    taken[buckets.distinct().toArrow().column(0).to_numpy()] = True
+    with passing_shuffles(buckets.sparkSession):
+        taken[buckets.distinct().toArrow().column(0).to_numpy()] = True
     return taken

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkgraph.llm.common import passing_shuffles
 from rinkgraph.llm.words import U64
 
 #: The sketch is packed in this many pieces, so that no task sums all of it.
@@ -48,6 +49,7 @@ def frequency_sketch(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray],
     counts = texts.select("text").mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
     packed = counts.withColumn("piece", F.floor(F.col("bucket") / width).cast("int")).groupBy("piece").applyInArrow(pack, "piece int, codes binary")
     sketch = np.zeros((PIECES, width), np.uint8)
-    for row in packed.collect():
-        sketch[row.piece] = np.frombuffer(row.codes, np.uint8)
+    with passing_shuffles(texts.sparkSession):
+        for row in packed.collect():
+            sketch[row.piece] = np.frombuffer(row.codes, np.uint8)
     return sketch.ravel()
