@@ -287,20 +287,18 @@ def name_matches(graded: DataFrame, entities: DataFrame) -> DataFrame:
         stint_count("teams").alias("teams_count"), "teams")
 
 
-def link_entities(players: DataFrame, raw_players: DataFrame, entities: DataFrame, fuzzy: bool = False,
-                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The cascade: id matches, then (with ``fuzzy``) graded name matches for the rest.
+def link_entities(players: DataFrame, raw_players: DataFrame, entities: DataFrame, best: DataFrame | None = None) -> DataFrame:
+    """The cascade: id matches, then graded name matches for the rest, if ``best`` is given.
 
     ``players`` are typed player records and ``raw_players`` the raw table
     they come from (name keys and nationality tokens are built from raw
-    cells).  At most one row per player; the ``pass`` column tells which pass
-    matched.  Includes the matched entity's ``teams`` for stint triples.
+    cells).  ``best`` is the result of `best_name_match`; it is read twice, so
+    pass a written table.  At most one row per player; the ``pass`` column tells
+    which pass matched.  Includes the matched entity's ``teams`` for stint triples.
     """
     by_id = id_matches(players, entities).withColumn("pass", F.lit("id"))
-    if not fuzzy:
+    if best is None:
         return by_id
-    candidates = block_candidates(raw_players, by_id, entities)
-    best = best_name_match(candidates, threshold)
     agreement = country_agreement(best, expand_nationalities(raw_players), entities)
     by_name = name_matches(grade_matches(best, agreement), entities).withColumn("pass", F.lit("name"))
     return by_id.unionByName(by_name)

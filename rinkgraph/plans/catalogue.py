@@ -197,32 +197,22 @@ def link_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workspace_for(spark, tables_dir).matches.select(*linking.MATCH_COLUMNS)
 
 
-def _fuzzy_parts(spark, tables_dir):
-    ws = workspace_for(spark, tables_dir)
-    players, entities = ws.players, ws.entities
-    candidates = linking.block_candidates(ws.raw("player_dim"), ws.matches, entities)
-    return ws, players, entities, candidates
-
-
 def block_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fuzzy_parts(spark, tables_dir)[3]
+    ws = workspace_for(spark, tables_dir)
+    return linking.block_candidates(ws.raw("player_dim"), ws.matches, ws.entities)
 
 
 def best_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linking.best_name_match(_fuzzy_parts(spark, tables_dir)[3])
+    return workspace_for(spark, tables_dir, fuzzy=True).best_names
 
 
 def country_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws, players, entities, candidates = _fuzzy_parts(spark, tables_dir)
-    best = linking.best_name_match(candidates)
-    return linking.country_agreement(best, linking.expand_nationalities(ws.raw("player_dim")), entities)
+    ws = workspace_for(spark, tables_dir, fuzzy=True)
+    return linking.country_agreement(ws.best_names, linking.expand_nationalities(ws.raw("player_dim")), ws.entities)
 
 
 def grade_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws, players, entities, candidates = _fuzzy_parts(spark, tables_dir)
-    best = linking.best_name_match(candidates)
-    agreement = linking.country_agreement(best, linking.expand_nationalities(ws.raw("player_dim")), entities)
-    return linking.grade_matches(best, agreement)
+    return linking.grade_matches(workspace_for(spark, tables_dir, fuzzy=True).best_names, country_agreement(spark, tables_dir))
 
 
 def link_entities_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:

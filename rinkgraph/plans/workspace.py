@@ -147,10 +147,17 @@ class Workspace:
         store.save(records)
         return store.load()
 
+    @cached_property
+    def best_names(self) -> DataFrame:
+        """The best entity by name for players without an id match; every name pair is scored once."""
+        by_id = linking.id_matches(self.players, self.entities)
+        candidates = linking.block_candidates(self.raw("player_dim"), by_id, self.entities)
+        return self.materialize(linking.best_name_match(candidates), "best_names")
+
     @cached_property
     def matches(self) -> DataFrame:
         """Linking result, one row per matched player, with the entity's teams."""
-        m = linking.link_entities(self.players, self.raw("player_dim"), self.entities, fuzzy=self.fuzzy)
+        m = linking.link_entities(self.players, self.raw("player_dim"), self.entities, self.best_names if self.fuzzy else None)
         return self.materialize(m, "matches_fuzzy" if self.fuzzy else "matches")
 
     @cached_property
