@@ -90,7 +90,7 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
 
 def test_pairs_of_small_tables_are_spread_over_tasks(spark):
     rows = spark.range(400).coalesce(1)
-    left, right = (rows.select(F.lit("k").alias("k"), F.col("id").alias(name)) for name in ("l", "r"))
+    left, right = (rows.select(F.when(F.col("id") >= 0, "hot").otherwise("cold").alias("k"), F.col("id").alias(name)) for name in ("l", "r"))
     pairs = linking.salted_join(left, right, "k", pairs_per_task=1000)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 160_000 and len(per_task) > 4 and max(per_task) < 80_000
