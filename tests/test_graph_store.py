@@ -4,6 +4,7 @@ import os
 
 from rinkgraph.plans.workspace import Workspace
 from rinkgraph.sources.turtle import read_turtle, write_turtle
+from rinkgraph.streaming.jobs import read_streamed_graph, stream_stats_to_graph
 from test_workspace import inputs
 
 
@@ -21,3 +22,10 @@ def test_merging_adds_to_the_base_graph_without_copying_it(spark, data_dir):
     base, merged = set(ws.base_graph.inputFiles()), set(ws.merged_graph.inputFiles())
     assert base and base < merged
     assert set(ws.base_graph.inputFiles()) == base
+
+
+def test_a_graph_streamed_in_one_batch_is_read_without_a_shuffle(spark, data_dir, scratch_dir):
+    stream_stats_to_graph(spark, os.path.join(data_dir, "sf0.001", "player_stats.parquet"), f"{scratch_dir}/graph", f"{scratch_dir}/progress")
+    graph = read_streamed_graph(spark, f"{scratch_dir}/graph")
+    assert "Exchange" not in graph._jdf.queryExecution().executedPlan().toString()
+    assert graph.count() == graph.distinct().count() > 0
