@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from rinkgraph.operators.triples import player_triples
 from rinkgraph.plans.workspace import Workspace
 from rinkgraph.sources.turtle import read_turtle, write_turtle
 from rinkgraph.streaming.jobs import read_streamed_graph, stream_stats_to_graph
@@ -29,3 +32,23 @@ def test_a_graph_streamed_in_one_batch_is_read_without_a_shuffle(spark, data_dir
     graph = read_streamed_graph(spark, f"{scratch_dir}/graph")
     assert "Exchange" not in graph._jdf.queryExecution().executedPlan().toString()
     assert graph.count() == graph.distinct().count() > 0
+
+
+def test_nodes_of_a_player_are_written_side_by_side(spark, data_dir):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        graph = Workspace(spark, inputs=inputs(data_dir, "player_dim", "player_stats")).base_graph
+    finally:
+        spark.conf.set(name, before)
+    nodes = graph.where("p like '%#hasStats'").select("s", F.input_file_name().alias("file"))
+    assert nodes.select("file").distinct().count() > 1
+    assert nodes.groupBy("s").agg(F.countDistinct("file").alias("files")).where("files > 1").count() == 0
+
+
+def test_player_triples_lose_repeats_before_they_expand(spark, data_dir):
+    found = player_triples(Workspace(spark, inputs=inputs(data_dir, "player_dim")).players)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+    assert found.count() == found.distinct().count() > 0
