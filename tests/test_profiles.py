@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rinkgraph.operators.profiles import conflicting_stat_nodes
 from rinkgraph.plans import catalogue
 from rinkgraph.plans.workspace import workspace_for
 
@@ -63,3 +64,9 @@ def test_conflicting_stat_nodes_match_python(spark, data_dir):
     got = sorted((r["node"], r["measure"], r["values"]) for r in catalogue.conflicting_stat_nodes(spark, tables).collect())
     assert got == want
     assert all(r["player_id"] is not None for r in catalogue.conflicting_stat_nodes(spark, tables).collect())
+
+
+def test_conflicting_nodes_shuffle_their_values_once(spark, data_dir):
+    found = conflicting_stat_nodes(workspace_for(spark, os.path.join(data_dir, "sf0.001")).base_graph)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.count() > 0
