@@ -73,3 +73,10 @@ def test_calibration_is_the_closest_rising_function(ws):
         above = min((p for p in wanted if p >= r.prob_continue), default=max(wanted))
         assert wanted[below] - 1e-9 <= r.calibrated <= wanted[above] + 1e-9
     assert sum(r.rows for r in predict.reliability(ws.calibrated.where("part = 'test'")).collect()) == 2 * len(test)
+
+
+def test_every_cutoff_reads_the_same_table_of_stat_nodes(ws):
+    for cutoff in (predict.DEFAULT_CUTOFF, predict.FORECAST_CUTOFF):
+        shared = predict.career_feature_rows(ws.base_graph, cutoff, nodes=ws.career_nodes)
+        assert "hasStats" not in shared._jdf.queryExecution().optimizedPlan().toString()
+        assert set(map(tuple, shared.collect())) == set(map(tuple, predict.career_feature_rows(ws.base_graph, cutoff).collect())) != set()
