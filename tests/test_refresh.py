@@ -23,3 +23,10 @@ def test_refresh_replaces_the_cache_that_linking_reads(spark, data_dir, scratch_
     assert graph_changes(new.enrichment_graph, new.refreshed.enrichment_graph).count() == 0
     later = Workspace(spark, inputs=ws.inputs, cache_dir=f"{scratch_dir}/cache")
     assert rows(later.enrichment_graph) == rows(new.enrichment_graph)
+
+
+def test_refreshing_the_cache_builds_no_graph(spark, data_dir):
+    ws = Workspace(spark, os.path.join(data_dir, "odd"))
+    assert ws.refreshed.entities.count() > 0
+    assert not {"players", "seasons", "graph_path"} & set(vars(ws))
+    assert ws.refreshed.graph_path == ws.graph_path
