@@ -9,6 +9,8 @@ remaining output columns so results are deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,15 +141,21 @@ def league_average_ppg(g: DataFrame, low: float = 0, high: float = 4, limit: int
 
 
 def linked_top_seasons(g: DataFrame, league: str = "NHL", min_ppg: float = 1.5, limit: int = 20,
-                       v: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
-    """Best single seasons in one league of players with an encyclopedia link."""
+                       v: Vocabulary = DEFAULT_VOCAB, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Best single seasons in one league of players with an encyclopedia link.
+
+    High averages are few beside all stat nodes.  ``keep`` writes a table under
+    a name and reads it back: with it Spark knows how few they are before it
+    looks up their seasons and players, and need not shuffle those of all nodes.
+    """
     stats = _league_stats(g, v, league)
     ppg = numbers(g, v.o("pointsPerGame"), "stats", "ppg").where(F.col("ppg") > F.lit(min_ppg)).join(
         stats, "stats", "left_semi")
+    keep = keep or (lambda table, name: table)
+    owned = keep(keep(ppg, "high_averages").join(edges(g, v.o("hasStats"), "player", "stats"), "stats"), "high_averages_of_players")
     rows = (
-        ppg.join(edges(g, v.o("inSeason"), "stats", "season"), "stats")
+        owned.join(edges(g, v.o("inSeason"), "stats", "season"), "stats")
         .join(values(g, RDFS_LABEL, "season", "seasonLabel"), "season")
-        .join(edges(g, v.o("hasStats"), "player", "stats"), "stats")
         .join(values(g, v.o("wikipediaEN"), "player", "wiki"), "player")
         .join(_players(g, v), "player")
     )

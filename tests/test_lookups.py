@@ -63,6 +63,20 @@ def test_linked_top_seasons(setup):
     assert oracle.diff(df, con, A.linked_top_seasons_sql("NHL", 0.5)) == ""
 
 
+def test_linked_top_seasons_keeps_only_high_averages(setup, spark, scratch_dir):
+    g, con, _, _ = setup
+    kept = {}
+
+    def keep(table, name):
+        table.write.parquet(f"{scratch_dir}/{name}")
+        kept[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+        return kept[name]
+
+    df = A.linked_top_seasons(g, "NHL", 0.5, keep=keep)
+    assert oracle.diff(df, con, A.linked_top_seasons_sql("NHL", 0.5)) == ""
+    assert len(kept) == 2 and all(t.count() > 0 == t.where("ppg <= 0.5").count() for t in kept.values())
+
+
 def test_find_players(setup):
     g, _, name, _ = setup
     fragment = name.split()[0][:2].upper()
