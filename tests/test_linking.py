@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkgraph.operators import linking
 from rinkgraph.plans import catalogue
+from rinkgraph.plans.workspace import Workspace
 
 
 def lcs(a, b):
@@ -94,3 +95,11 @@ def test_pairs_of_small_tables_are_spread_over_tasks(spark):
     pairs = linking.salted_join(left, right, "k", pairs_per_task=1000)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 160_000 and len(per_task) > 4 and max(per_task) < 80_000
+
+
+def test_names_are_sorted_before_they_are_paired(spark, data_dir):
+    ws = Workspace(spark, os.path.join(data_dir, "odd"))
+    pairs = linking.birthday_pairs(ws.raw("player_dim"), ws.players.limit(0), ws.entities)
+    plan = linking.best_name_match(pairs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_sort" not in plan[:plan.index("Join")]
+    assert "array_sort" in plan
